@@ -17,6 +17,8 @@ table changes.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -101,6 +103,19 @@ def truncate_timestamp(c: Column | str, precision: str = "second") -> Column:
     return F.substring(text, 1, PRECISION_CHARS[precision]).cast("timestamp_ntz")
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a Python datetime or date, free of any time zone.
+
+    The wall-clock text is cast, so neither the Python process's zone nor
+    the session's can shift the value.
+    """
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    else:
+        text = f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def to_float(c: Column | str) -> Column:
     """Narrow a weather reading to 32-bit float."""
     return _col(c).cast("float")

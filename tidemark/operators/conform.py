@@ -18,6 +18,7 @@ from tidemark.functions.casts import (
     TIMESTAMP_PATTERN,
     decimal_or_fail,
     is_missing_text,
+    ntz_literal,
     parse_decimal_text,
     parse_timestamp_text,
     text_or_empty,
@@ -94,7 +95,7 @@ def load_stamp(stamp: _dt.datetime | None = None) -> Column:
     """One version stamp for a whole batch: ``stamp`` if given, else now (no zone)."""
     if stamp is None:
         stamp = _dt.datetime.now()
-    return F.lit(stamp).cast("timestamp_ntz")
+    return ntz_literal(stamp)
 
 
 def stamp_load_time(df: DataFrame, stamp: _dt.datetime | Column | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import window_end, window_start
+from tidemark.functions.casts import ntz_literal
 
 
 def _key(t: _dt.datetime | _dt.date) -> int:
@@ -33,8 +34,8 @@ def time_range_filter(
 ) -> DataFrame:
     """Rows with ``lo <= t <= hi`` (both ends included), reading only the months in range."""
     t = F.col(time_column)
-    lo_lit = F.lit(lo).cast("timestamp_ntz")
-    hi_lit = F.lit(hi).cast("timestamp_ntz")
+    lo_lit = ntz_literal(lo)
+    hi_lit = ntz_literal(hi)
     return df.where(F.col(partition).between(_key(lo), _key(hi))).where((t >= lo_lit) & (t <= hi_lit))
 
 
