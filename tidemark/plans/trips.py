@@ -144,32 +144,100 @@ def time_range_query(
     return time_range_filter(stored_trips(spark, folder), lo, hi)
 
 
+MONTH_ROW_COUNTS_SQL = """
+WITH months AS (
+  SELECT CAST((2023 + (i + 4) // 12) * 100 + (i + 4) % 12 + 1 AS INT) AS yyyymm FROM range(12) AS r(i))
+SELECT m.yyyymm, CAST(count(s.yyyymm) AS BIGINT) AS n_rows
+FROM months m LEFT JOIN trip_store s ON s.yyyymm = m.yyyymm
+GROUP BY m.yyyymm
+"""
+
+
 def month_row_counts_query(spark: SparkSession, folder: str, months: Iterable[int] | None = None) -> DataFrame:
     """Stored rows per listed month (default 202305 to 202404), zero where absent."""
     months = list(months) if months is not None else month_range(202305, 202404)
     return month_row_counts(stored_trips(spark, folder), months)
 
 
+TABLE_ROW_COUNT_SQL = """
+SELECT 'raw_trips' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM trip_store
+"""
+
+
 def table_row_count(spark: SparkSession, folder: str, label: str = "raw_trips") -> DataFrame:
     """The stored table's label and row count, one row even when empty."""
     return labelled_row_count(stored_trips(spark, folder), label)
 
 
+VIOLATION_COUNTS_SQL = """
+SELECT * FROM (VALUES
+  ('ride_id_null', (SELECT count(*) FROM trip_store WHERE ride_id IS NULL)),
+  ('ride_id_missing', (SELECT count(*) FROM trip_store WHERE coalesce(ride_id, '') = '')),
+  ('end_station_null', (SELECT count(*) FROM trip_store WHERE end_station_id IS NULL)),
+  ('end_station_missing', (SELECT count(*) FROM trip_store WHERE coalesce(end_station_id, '') = ''))
+) AS t(rule, n_rows)
+"""
+
+
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each quality rule over the unmerged stored table, in one pass."""
     return rule_counts(stored_trips(spark, folder), trip_violation_rules())
 
 
+LATEST_TRIP_VERSION_SQL = """
+SELECT ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id,
+       end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual,
+       loaded_at, yyyymm
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY yyyymm, ride_id
+    ORDER BY loaded_at DESC NULLS LAST, rideable_type DESC NULLS LAST, started_at DESC NULLS LAST,
+             ended_at DESC NULLS LAST, start_station_name DESC NULLS LAST, start_station_id DESC NULLS LAST,
+             end_station_name DESC NULLS LAST, end_station_id DESC NULLS LAST, start_lat DESC NULLS LAST,
+             start_lng DESC NULLS LAST, end_lat DESC NULLS LAST, end_lng DESC NULLS LAST,
+             member_casual DESC NULLS LAST) AS rn
+  FROM trip_store)
+WHERE rn = 1
+"""
+
+
 def latest_trip_version(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (month, ride id): the most recently loaded version."""
     return latest_version(stored_trips(spark, folder), TRIPS.merge_key, "loaded_at", order=[c for c in TRIPS.columns if c != "loaded_at"])
 
 
+PENDING_VERSIONS_BY_MONTH_SQL = """
+WITH rows_ AS (
+  SELECT yyyymm, ride_id, loaded_at, count(*) AS copies
+  FROM trip_store
+  GROUP BY ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id,
+           end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual,
+           loaded_at, yyyymm),
+per_version AS (
+  SELECT yyyymm, ride_id, loaded_at, sum(copies) AS n, sum(copies - 1) AS rep, count(*) AS variants
+  FROM rows_ GROUP BY yyyymm, ride_id, loaded_at),
+per_key AS (
+  SELECT yyyymm, ride_id, sum(n) AS n, sum(rep) AS rep, arg_max(variants, loaded_at) AS top_variants
+  FROM per_version GROUP BY yyyymm, ride_id)
+SELECT CAST(yyyymm AS INT) AS yyyymm, CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_keys,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_redundant, CAST(sum(rep) AS BIGINT) AS n_repeats,
+       CAST(count(*) FILTER (WHERE top_variants >= 2) AS BIGINT) AS n_tied_keys
+FROM per_key GROUP BY yyyymm
+"""
+
+
 def pending_versions_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored month, how many rows a merge would remove and why."""
     return pending_versions(stored_trips(spark, folder))
 
 
+CROSS_MONTH_RIDE_IDS_SQL = """
+SELECT ride_id, list(yyyymm ORDER BY yyyymm) AS months, CAST(sum(n) AS BIGINT) AS n_rows
+FROM (SELECT ride_id, yyyymm, count(*) AS n FROM trip_store WHERE ride_id <> '' GROUP BY ride_id, yyyymm)
+GROUP BY ride_id HAVING count(*) >= 2
+"""
+
+
 def cross_month_ride_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ride ids stored under two or more months, which a per-month merge keeps twice.
 
@@ -189,6 +257,20 @@ def cross_month_ride_ids(spark: SparkSession, folder: str) -> DataFrame:
     return per_ride.where(F.size("months") >= 2)
 
 
+ARCHIVE_MONTH_ROUTING_SQL = """
+WITH lines AS (
+  SELECT archive_path,
+         CAST(substr(coalesce(nullif(started_at, ''), '1970-01'), 1, 4) AS INT) * 100
+           + CAST(substr(coalesce(nullif(started_at, ''), '1970-01'), 6, 2) AS INT) AS yyyymm,
+         CAST(substr(regexp_extract(archive_path, '([^/]*)$', 1), 1, 6) AS INT) AS archive_month
+  FROM trip_rows
+  WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/'))
+SELECT archive_path, CAST(yyyymm AS INT) AS yyyymm, archive_month, CAST(count(*) AS BIGINT) AS n_rows,
+       yyyymm < archive_month AS is_late
+FROM lines GROUP BY archive_path, yyyymm, archive_month
+"""
+
+
 def archive_month_routing(spark: SparkSession, folder: str) -> DataFrame:
     """How each archive's lines spread over month partitions; late rides are flagged."""
     lines = landed_trip_lines(spark, folder).select(
