@@ -16,7 +16,7 @@ from tidemark.functions.predicates import is_missing
 from tidemark.operators.conform import trip_batch
 from tidemark.operators.counts import labelled_row_count
 from tidemark.operators.tables import MonthTable
-from tidemark.plans.quality import RULES, merge_and_purge, merged_trips
+from tidemark.plans.quality import merge_and_purge, merged_trips, purge_rules
 from tidemark.plans.trips import first_archive_path, stored_trips
 from tidemark.schemas import TRIPS
 from tidemark.sources.tables import read_input
@@ -122,7 +122,7 @@ def materialize_layers(spark: SparkSession, folder: str, layers: tuple[str, str,
     raw = stored_trips(spark, folder)
     raw.write.mode("overwrite").partitionBy("yyyymm").saveAsTable(f"{bronze}.trips")
     bad = F.lit(False)
-    for _, p in RULES:
+    for _, p in purge_rules():
         bad = bad | p
     clean = merged_trips(spark.table(f"{bronze}.trips")).where(~bad)
     clean.write.mode("overwrite").partitionBy("yyyymm").saveAsTable(f"{silver}.trips")

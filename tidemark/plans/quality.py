@@ -24,29 +24,34 @@ from tidemark.operators.tables import MonthTable
 from tidemark.operators.versions import latest_version
 from tidemark.schemas import TRIPS
 
-# Purge rules in the order they are counted: a row failing both counts under the first.
-RULES = [
-    ("ride_id", is_missing("ride_id")),
-    ("end_station", is_missing("end_station_id")),
-]
+# Purge rules in the order they are counted, as (rule name, column that must not be
+# missing): a row failing both counts under the first.
+RULE_COLUMNS = [("ride_id", "ride_id"), ("end_station", "end_station_id")]
 RULE_COLUMN = "failed_rule"
 
 
+def purge_rules() -> list[tuple[str, Column]]:
+    """The purge rules as ``(name, predicate)``, built when a session is active."""
+    return [(name, is_missing(column)) for name, column in RULE_COLUMNS]
+
+
 def merged_trips(df: DataFrame) -> DataFrame:
     """One row per (yyyymm, ride_id): greatest ``loaded_at``, ties to the greatest remaining columns."""
     return latest_version(df, TRIPS.merge_key, "loaded_at", order=[c for c in TRIPS.columns if c != "loaded_at"])
 
 
-def failed_rule(rules: list[tuple[str, Column]] = RULES) -> Column:
+def failed_rule(rules: list[tuple[str, Column]] | None = None) -> Column:
     """Name of the first rule a row fails, or null."""
+    rules = rules or purge_rules()
     out = None
     for name, p in reversed(rules):
         out = F.when(p, F.lit(name)) if out is None else F.when(p, F.lit(name)).otherwise(out)
     return out
 
 
-def month_stats(table: MonthTable, rules: list[tuple[str, Column]] = RULES) -> list[dict]:
+def month_stats(table: MonthTable, rules: list[tuple[str, Column]] | None = None) -> list[dict]:
     """Per month: stored rows, rows after merging, and rows failing each rule after merging."""
+    rules = rules or purge_rules()
     stored = table.read()
     merged = merged_trips(stored).withColumn(RULE_COLUMN, failed_rule(rules))
     per_month = merged.groupBy("yyyymm").agg(
@@ -62,12 +67,13 @@ def stage_merge(
     months: Iterable[int],
     stage: str,
     extra: DataFrame | None = None,
-    rules: list[tuple[str, Column]] = RULES,
+    rules: list[tuple[str, Column]] | None = None,
 ) -> dict:
     """Write the merged, rule-flagged contents of ``months`` (plus ``extra`` rows) to ``stage``.
 
     Returns the rows failing each rule, counted after merging.
     """
+    rules = rules or purge_rules()
     months = sorted(set(months))
     source = table.read(months)
     if extra is not None:
@@ -92,7 +98,7 @@ def merge_and_purge(
     months: Iterable[int] | None = None,
     extra: DataFrame | None = None,
     stage: str | None = None,
-    rules: list[tuple[str, Column]] = RULES,
+    rules: list[tuple[str, Column]] | None = None,
 ) -> dict:
     """Merge and purge ``months`` of ``table`` (default: only months that change), with ``extra`` rows.
 
@@ -100,6 +106,7 @@ def merge_and_purge(
     deleting.  Without ``months`` the whole table is checked and only months
     with redundant versions or violations are rewritten.
     """
+    rules = rules or purge_rules()
     stage = stage or f"{table.name}_stage"
     if months is None:
         stats = month_stats(table, rules)

@@ -42,7 +42,7 @@ from tidemark.functions.predicates import is_trip_member
 from tidemark.operators.conform import trip_batch
 from tidemark.operators.tables import MonthTable
 from tidemark.plans.maintenance import new_trip_table
-from tidemark.plans.quality import RULES, commit_stage, stage_merge
+from tidemark.plans.quality import commit_stage, stage_merge
 from tidemark.plans.trips import stored_trips
 from tidemark.sources.tables import read_input
 
@@ -306,7 +306,6 @@ def trip_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
-    "RULES",
     "Run",
     "TripIngest",
     "monthly_trip_ingest",
