@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 # Most locations embedded in one literal array for the nearest-point search.
 MAX_LOCATIONS = 10_000
-# Most hourly weather rows shipped to every executor for a broadcast join.
-MAX_BROADCAST_HOURS = 2_000_000
+# Most hourly weather rows shipped to every executor for a broadcast join
+# (about 20 MB at ~80 bytes per row); beyond it both sides are shuffled.
+MAX_BROADCAST_HOURS = 250_000
 
 
 def weather_locations(docs: DataFrame) -> list[tuple[int, float, float]]:
