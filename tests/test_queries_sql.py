@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tidemark.plans import archives, schedule, trips
+from tidemark.plans import archives, schedule, trips, weather
 
 CASES = [
     (trips.clean_trips_by_month, trips.CLEAN_TRIPS_BY_MONTH_SQL),
@@ -30,6 +30,13 @@ CASES = [
     (archives.archive_deliveries_by_month, archives.ARCHIVE_DELIVERIES_BY_MONTH_SQL),
     (schedule.lagged_archive_names, schedule.LAGGED_ARCHIVE_NAMES_SQL),
     (schedule.weather_window_bounds, schedule.WEATHER_WINDOW_BOUNDS_SQL),
+    (schedule.select_monthly_source, schedule.SELECT_MONTHLY_SOURCE_SQL),
+    (schedule.load_guard_any, schedule.LOAD_GUARD_ANY_SQL),
+    (schedule.load_guard_per_month, schedule.LOAD_GUARD_PER_MONTH_SQL),
+    (weather.weather_arrays_to_rows, weather.WEATHER_ARRAYS_TO_ROWS_SQL),
+    (weather.weather_batch_bounds, weather.WEATHER_BATCH_BOUNDS_SQL),
+    (weather.trailing_window_query, weather.TRAILING_WINDOW_FILTER_SQL),
+    (weather.latest_weather_version, weather.LATEST_WEATHER_VERSION_SQL),
 ]
 
 
@@ -60,3 +67,20 @@ def test_query_matches_sql(spark, request, which, query, sql):
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
     want = Counter(tuple(_norm(v) for v in r) for r in _duck(folder, sql))
     assert got == want
+
+
+def test_trailing_window_of_a_covered_run(spark, small):
+    """A run date whose window the documents cover: 2025-07-31 to 2025-10-01, 1,512 hours."""
+    import datetime as dt
+
+    df = weather.trailing_window_query(spark, small, run_date=dt.date(2025, 10, 10))
+    got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    want = Counter(
+        tuple(_norm(v) for v in r)
+        for r in _duck(small, weather.TRAILING_WINDOW_FILTER_SQL.replace("2025-03-10", "2025-10-10"))
+    )
+    assert got == want
+    hours = {r["observation_time"] for r in df.select("observation_time").distinct().collect()}
+    assert min(hours) == dt.datetime(2025, 7, 31, 0, 0)
+    assert max(hours) == dt.datetime(2025, 10, 1, 23, 0)
+    assert len(hours) == 1512

@@ -41,6 +41,73 @@ def weather_documents(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in WEATHER_DOC_SCHEMA.fields])
 
 
+# Hourly rows of every document whose arrays are all present and as long as
+# ``time``; the statements below build on it.
+_WEATHER_ROWS_SQL = """
+WITH docs AS (
+  SELECT * FROM weather_docs
+  WHERE hourly IS NOT NULL AND hourly.time IS NOT NULL
+    AND hourly.temperature_2m IS NOT NULL AND len(hourly.temperature_2m) = len(hourly.time)
+    AND hourly.apparent_temperature IS NOT NULL AND len(hourly.apparent_temperature) = len(hourly.time)
+    AND hourly.relative_humidity_2m IS NOT NULL AND len(hourly.relative_humidity_2m) = len(hourly.time)
+    AND hourly.precipitation_probability IS NOT NULL AND len(hourly.precipitation_probability) = len(hourly.time)
+    AND hourly.precipitation IS NOT NULL AND len(hourly.precipitation) = len(hourly.time)
+    AND hourly.cloud_cover IS NOT NULL AND len(hourly.cloud_cover) = len(hourly.time)
+    AND hourly.uv_index IS NOT NULL AND len(hourly.uv_index) = len(hourly.time)
+    AND hourly.wind_speed_10m IS NOT NULL AND len(hourly.wind_speed_10m) = len(hourly.time)
+    AND hourly.wind_direction_10m IS NOT NULL AND len(hourly.wind_direction_10m) = len(hourly.time)),
+idx AS (SELECT *, unnest(range(1, len(hourly.time) + 1)) AS i FROM docs),
+rows AS (
+  SELECT doc_path, location_id, fetched_at,
+         CAST(strptime(hourly.time[i], '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS observation_time,
+         CAST(hourly.temperature_2m[i] AS FLOAT) AS temperature,
+         CAST(hourly.apparent_temperature[i] AS FLOAT) AS apparent_temperature,
+         CAST(hourly.relative_humidity_2m[i] AS FLOAT) AS relative_humidity_2m,
+         CAST(hourly.precipitation_probability[i] AS FLOAT) AS precipitation_probability,
+         CAST(hourly.precipitation[i] AS FLOAT) AS precipitation_mm,
+         CAST(hourly.cloud_cover[i] AS FLOAT) AS cloud_coverage,
+         CAST(hourly.uv_index[i] AS FLOAT) AS uv_index,
+         CAST(hourly.wind_speed_10m[i] AS FLOAT) AS wind_speed_10m,
+         CAST(hourly.wind_direction_10m[i] AS FLOAT) AS wind_direction_deg
+  FROM idx)"""
+
+_READINGS_SQL = "temperature, apparent_temperature, relative_humidity_2m, precipitation_probability, precipitation_mm, cloud_coverage, uv_index, wind_speed_10m, wind_direction_deg"
+
+WEATHER_ARRAYS_TO_ROWS_SQL = _WEATHER_ROWS_SQL + f"""
+SELECT doc_path, location_id, observation_time, {_READINGS_SQL} FROM rows
+"""
+
+WEATHER_BATCH_BOUNDS_SQL = _WEATHER_ROWS_SQL + """
+SELECT d.doc_path, d.location_id, min(r.observation_time) AS lo, max(r.observation_time) AS hi,
+       CAST(count(r.observation_time) AS INT) AS n_hours
+FROM docs d LEFT JOIN rows r USING (doc_path)
+GROUP BY d.doc_path, d.location_id
+"""
+
+TRAILING_WINDOW_FILTER_SQL = _WEATHER_ROWS_SQL + f"""
+SELECT doc_path, location_id, observation_time, {_READINGS_SQL} FROM rows
+WHERE observation_time >= date_trunc('month', DATE '2025-03-10' - INTERVAL 2 MONTH) - INTERVAL 1 DAY
+  AND observation_time < date_trunc('month', DATE '2025-03-10') + INTERVAL 1 DAY
+"""
+
+LATEST_WEATHER_VERSION_SQL = _WEATHER_ROWS_SQL + """
+SELECT location_id, observation_time,
+       CAST(coalesce(temperature, 0) AS FLOAT) AS temperature,
+       CAST(coalesce(apparent_temperature, 0) AS FLOAT) AS apparent_temperature,
+       CAST(coalesce(relative_humidity_2m, 0) AS FLOAT) AS relative_humidity_2m,
+       CAST(coalesce(precipitation_probability, 0) AS FLOAT) AS precipitation_probability,
+       CAST(coalesce(precipitation_mm, 0) AS FLOAT) AS precipitation_mm,
+       CAST(coalesce(cloud_coverage, 0) AS FLOAT) AS cloud_coverage,
+       CAST(coalesce(uv_index, 0) AS FLOAT) AS uv_index,
+       CAST(coalesce(wind_speed_10m, 0) AS FLOAT) AS wind_speed_10m,
+       CAST(coalesce(wind_direction_deg, 0) AS FLOAT) AS wind_direction_deg,
+       fetched_at AS loaded_at,
+       CAST(year(observation_time) * 100 + month(observation_time) AS INT) AS yyyymm
+FROM rows
+QUALIFY row_number() OVER (PARTITION BY location_id, observation_time ORDER BY fetched_at DESC, doc_path DESC) = 1
+"""
+
+
 def weather_doc_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its first failing check, or valid."""
     return validate_documents(weather_documents(spark, folder))
