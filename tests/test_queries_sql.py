@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tidemark.plans import archives, schedule, trips, weather
+from tidemark.plans import archives, maintenance, schedule, trips, weather
 
 CASES = [
     (trips.clean_trips_by_month, trips.CLEAN_TRIPS_BY_MONTH_SQL),
@@ -37,6 +37,14 @@ CASES = [
     (weather.weather_batch_bounds, weather.WEATHER_BATCH_BOUNDS_SQL),
     (weather.trailing_window_query, weather.TRAILING_WINDOW_FILTER_SQL),
     (weather.latest_weather_version, weather.LATEST_WEATHER_VERSION_SQL),
+    (trips.typed_trips_millis, trips.TYPED_TRIPS_MILLIS_SQL),
+    (trips.typed_trips_seconds, trips.TYPED_TRIPS_SECONDS_SQL),
+    (trips.fill_defaults, trips.FILL_DEFAULTS_SQL),
+    (trips.month_filter_query, trips.MONTH_FILTER_SQL),
+    (trips.time_range_query, trips.TIME_RANGE_FILTER_SQL),
+    (maintenance.purge_missing_ride_id, maintenance.PURGE_MISSING_RIDE_ID_SQL),
+    (maintenance.purge_missing_end_station, maintenance.PURGE_MISSING_END_STATION_SQL),
+    (maintenance.trip_quality_purge, maintenance.TRIP_QUALITY_PURGE_SQL),
 ]
 
 

@@ -83,6 +83,31 @@ def sorted_month_layout(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+# The stored table merged to one row per (yyyymm, ride_id): the greatest
+# loaded_at, ties to the greatest remaining columns in table order.
+_MERGED_STORE_SQL = """
+WITH merged AS (
+  SELECT * FROM trip_store
+  QUALIFY row_number() OVER (
+    PARTITION BY yyyymm, ride_id
+    ORDER BY loaded_at DESC, rideable_type DESC, started_at DESC, ended_at DESC,
+             start_station_name DESC, start_station_id DESC, end_station_name DESC,
+             end_station_id DESC, start_lat DESC, start_lng DESC, end_lat DESC, end_lng DESC,
+             member_casual DESC) = 1)"""
+
+PURGE_MISSING_RIDE_ID_SQL = _MERGED_STORE_SQL + """
+SELECT * FROM merged WHERE coalesce(ride_id, '') <> ''
+"""
+
+PURGE_MISSING_END_STATION_SQL = _MERGED_STORE_SQL + """
+SELECT * FROM merged WHERE coalesce(end_station_id, '') <> ''
+"""
+
+TRIP_QUALITY_PURGE_SQL = _MERGED_STORE_SQL + """
+SELECT * FROM merged WHERE coalesce(ride_id, '') <> '' AND coalesce(end_station_id, '') <> ''
+"""
+
+
 def _purge_one(spark: SparkSession, folder: str, rule: tuple[str, Column], purpose: str) -> DataFrame:
     table = stored_copy(spark, folder, purpose)
     merge_and_purge(table, rules=[("merge_only", F.lit(False))])

@@ -84,6 +84,53 @@ def clean_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
 # -- typing and defaults ---------------------------------------------------
 
 
+# Landed trip CSV lines with the stored types.  Times are cut by shortening
+# the text to {cut} characters (23 keeps milliseconds, 19 whole seconds);
+# coordinates are cut toward zero by keeping six digits after the point.
+_TYPED_TRIPS_SQL = """
+WITH typed AS (
+  SELECT archive_path, member,
+         coalesce(ride_id, '') AS ride_id,
+         coalesce(rideable_type, '') AS rideable_type,
+         CAST(coalesce(nullif(left(started_at, {cut}), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS started_at,
+         CAST(coalesce(nullif(left(ended_at, {cut}), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS ended_at,
+         coalesce(start_station_name, '') AS start_station_name,
+         coalesce(start_station_id, '') AS start_station_id,
+         coalesce(end_station_name, '') AS end_station_name,
+         coalesce(end_station_id, '') AS end_station_id,
+         CAST(coalesce(nullif(regexp_extract(start_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lat,
+         CAST(coalesce(nullif(regexp_extract(start_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lng,
+         CAST(coalesce(nullif(regexp_extract(end_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lat,
+         CAST(coalesce(nullif(regexp_extract(end_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lng,
+         coalesce(member_casual, '') AS member_casual
+  FROM trip_rows
+  WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/'))
+SELECT *, CAST(year(started_at) * 100 + month(started_at) AS INT) AS yyyymm FROM typed
+"""
+
+TYPED_TRIPS_MILLIS_SQL = _TYPED_TRIPS_SQL.replace("{cut}", "23")
+TYPED_TRIPS_SECONDS_SQL = _TYPED_TRIPS_SQL.replace("{cut}", "19")
+
+FILL_DEFAULTS_SQL = """
+SELECT archive_path, member,
+       coalesce(ride_id, '') AS ride_id,
+       coalesce(rideable_type, '') AS rideable_type,
+       coalesce(nullif(started_at, ''), '1970-01-01 00:00:00') AS started_at,
+       coalesce(nullif(ended_at, ''), '1970-01-01 00:00:00') AS ended_at,
+       coalesce(start_station_name, '') AS start_station_name,
+       coalesce(start_station_id, '') AS start_station_id,
+       coalesce(end_station_name, '') AS end_station_name,
+       coalesce(end_station_id, '') AS end_station_id,
+       coalesce(nullif(start_lat, ''), '0') AS start_lat,
+       coalesce(nullif(start_lng, ''), '0') AS start_lng,
+       coalesce(nullif(end_lat, ''), '0') AS end_lat,
+       coalesce(nullif(end_lng, ''), '0') AS end_lng,
+       coalesce(member_casual, '') AS member_casual
+FROM trip_rows
+WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')
+"""
+
+
 def typed_trips_millis(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines cast to the stored types, times cut to milliseconds."""
     return type_trips(landed_trip_lines(spark, folder), "millisecond", keep=["archive_path", "member"])
@@ -129,6 +176,14 @@ def trip_batch_validation(spark: SparkSession, folder: str) -> DataFrame:
 # -- stored-table reads ----------------------------------------------------
 
 
+MONTH_FILTER_SQL = "SELECT * FROM trip_store WHERE yyyymm = 202311"
+
+TIME_RANGE_FILTER_SQL = """
+SELECT * FROM trip_store
+WHERE started_at BETWEEN TIMESTAMP '2023-09-30 00:00:00' AND TIMESTAMP '2023-11-01 00:00:00'
+"""
+
+
 def month_filter_query(spark: SparkSession, folder: str, yyyymm: int = 202311) -> DataFrame:
     """Stored trips of one month, read from that month only."""
     return month_filter(stored_trips(spark, folder), yyyymm)
