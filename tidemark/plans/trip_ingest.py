@@ -126,6 +126,7 @@ class TripIngest:
         self.progress = progress
         self.mode = mode
         self.suffix = archive_suffix
+        self._merged: bool | None = None
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} ({PROGRESS_SCHEMA}) USING parquet")
 
     # -- progress record ----------------------------------------------------
@@ -177,7 +178,10 @@ class TripIngest:
         return rep
 
     def _merged_before(self) -> bool:
-        return any(r["phase"] == "done" and r["outcome"] in ("loaded", "skipped") for r in self.records())
+        """Whether a run already merged the whole table (read from the progress record once)."""
+        if self._merged is None:
+            self._merged = any(r["phase"] == "done" and r["outcome"] in ("loaded", "skipped") for r in self.records())
+        return self._merged
 
     def stage(self, run: Run) -> dict:
         """Decide the run and write its new month contents to a stage table; record ``staged``."""
@@ -217,6 +221,8 @@ class TripIngest:
         if rep.get("stage"):
             commit_stage(self.table, rep["stage"], rep["months"])
         self._record(run, "done", rep)
+        if rep.get("outcome") in ("loaded", "skipped"):
+            self._merged = True
         if rep.get("stage"):
             self.spark.sql(f"DROP TABLE IF EXISTS {rep['stage']}")
 
