@@ -85,3 +85,13 @@ def month_range(lo_key: int, hi_key: int) -> list[int]:
         if m == 13:
             y, m = y + 1, 1
     return out
+
+
+def micros_since_epoch(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, free of the session time zone.
+
+    A fixed-width sort key: aggregates over it stay hash-based, unlike
+    aggregates over a struct.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t.cast("timestamp_ntz"))

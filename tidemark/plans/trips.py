@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import archive_month, month_key_from_text, month_range
+from tidemark.functions.calendar import archive_month, micros_since_epoch, month_key_from_text, month_range
 from tidemark.functions.predicates import is_missing
 from tidemark.operators.conform import (
     align_trip_columns,
@@ -69,15 +69,20 @@ def clean_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
     (late rides count in the month they started); rides without an id or
     end station are then dropped.  One aggregate merges the versions and a
     second counts per month, both with map-side partial aggregation.
+
+    The newest version is found with ``max`` over one ``bigint``: the landing
+    time in microseconds, doubled, plus 1 when the line has an end station.
+    The greatest landing time wins and, among lines landed together, one
+    with an end station; a fixed-width buffer keeps both aggregates
+    hash-based instead of sorting every line.
     """
     lines = landed_trip_lines(spark, folder).select(
         month_key_from_text("started_at").alias("yyyymm"),
         F.coalesce(F.col("ride_id"), F.lit("")).alias("ride_id"),
-        (~is_missing("end_station_id")).alias("has_end"),
-        "landed_at",
+        (micros_since_epoch("landed_at") * 2 + (~is_missing("end_station_id")).cast("long")).alias("version"),
     )
-    latest = lines.groupBy("yyyymm", "ride_id").agg(F.max(F.struct("landed_at", "has_end")).alias("v"))
-    valid = latest.where((F.col("ride_id") != "") & F.col("v.has_end"))
+    latest = lines.groupBy("yyyymm", "ride_id").agg(F.max("version").alias("version"))
+    valid = latest.where((F.col("ride_id") != "") & (F.col("version") % 2 == 1))
     return valid.groupBy("yyyymm").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
 
 
