@@ -45,6 +45,11 @@ CASES = [
     (maintenance.purge_missing_ride_id, maintenance.PURGE_MISSING_RIDE_ID_SQL),
     (maintenance.purge_missing_end_station, maintenance.PURGE_MISSING_END_STATION_SQL),
     (maintenance.trip_quality_purge, maintenance.TRIP_QUALITY_PURGE_SQL),
+    (maintenance.compact_trip_months, maintenance.COMPACT_TRIP_MONTHS_SQL),
+    (archives.member_header_layouts, archives.MEMBER_HEADER_LAYOUTS_SQL),
+    (trips.union_members_by_name, trips.UNION_MEMBERS_BY_NAME_SQL),
+    (weather.weather_doc_validation, weather.WEATHER_DOC_VALIDATION_SQL),
+    (weather.weather_refetch_changes, weather.WEATHER_REFETCH_CHANGES_SQL),
 ]
 
 

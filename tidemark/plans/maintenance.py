@@ -17,7 +17,7 @@ from tidemark.operators.conform import trip_batch
 from tidemark.operators.counts import labelled_row_count
 from tidemark.operators.tables import MonthTable
 from tidemark.plans.quality import merge_and_purge, merged_trips, purge_rules
-from tidemark.plans.trips import first_archive_path, stored_trips
+from tidemark.plans.trips import LATEST_TRIP_VERSION_SQL, first_archive_path, stored_trips
 from tidemark.schemas import TRIPS
 from tidemark.sources.tables import read_input
 from tidemark.workspace import new_database, new_workspace
@@ -61,6 +61,10 @@ def delete_trips_where(spark: SparkSession, folder: str, predicate: Column | Non
     return table.read()
 
 
+# Compacting every month leaves the table merged: the latest version per ride and month.
+COMPACT_TRIP_MONTHS_SQL = LATEST_TRIP_VERSION_SQL
+
+
 def compact_trip_months(spark: SparkSession, folder: str, months: Iterable[int] | None = None) -> DataFrame:
     """Rewrite the chosen months (default all) merged to one version per ride; others untouched."""
     table = stored_copy(spark, folder, "compact")

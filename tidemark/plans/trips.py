@@ -359,6 +359,19 @@ def approx_rides_per_month(spark: SparkSession, folder: str, rsd: float = 0.01)
     )
 
 
+UNION_MEMBERS_BY_NAME_SQL = """
+WITH first_delivery AS (
+  SELECT archive_path FROM trip_members
+  WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')
+  GROUP BY archive_path ORDER BY min(landed_at), archive_path LIMIT 1)
+SELECT member, ride_id, rideable_type, started_at, ended_at, start_station_name, start_station_id,
+       end_station_name, end_station_id, start_lat, start_lng, end_lat, end_lng, member_casual
+FROM trip_rows
+WHERE archive_path = (SELECT archive_path FROM first_delivery)
+  AND member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')
+"""
+
+
 def union_members_by_name(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
     """One delivery's CSV members stacked by column name, repeats kept."""
     path = archive_path or first_archive_path(spark, folder)

@@ -108,6 +108,57 @@ QUALIFY row_number() OVER (PARTITION BY location_id, observation_time ORDER BY f
 """
 
 
+WEATHER_DOC_VALIDATION_SQL = """
+SELECT doc_path,
+       reason IS NULL AS valid,
+       reason,
+       CAST(coalesce(len(hourly.time), 0) AS INT) AS n_hours
+FROM (
+  SELECT doc_path, hourly,
+         CASE
+           WHEN hourly IS NULL OR hourly.time IS NULL OR hourly.temperature_2m IS NULL
+                OR hourly.apparent_temperature IS NULL OR hourly.relative_humidity_2m IS NULL
+                OR hourly.precipitation_probability IS NULL OR hourly.precipitation IS NULL
+                OR hourly.cloud_cover IS NULL OR hourly.uv_index IS NULL
+                OR hourly.wind_speed_10m IS NULL OR hourly.wind_direction_10m IS NULL
+             THEN 'missing_array'
+           WHEN len(hourly.temperature_2m) <> len(hourly.time)
+                OR len(hourly.apparent_temperature) <> len(hourly.time)
+                OR len(hourly.relative_humidity_2m) <> len(hourly.time)
+                OR len(hourly.precipitation_probability) <> len(hourly.time)
+                OR len(hourly.precipitation) <> len(hourly.time)
+                OR len(hourly.cloud_cover) <> len(hourly.time)
+                OR len(hourly.uv_index) <> len(hourly.time)
+                OR len(hourly.wind_speed_10m) <> len(hourly.time)
+                OR len(hourly.wind_direction_10m) <> len(hourly.time)
+             THEN 'length_mismatch'
+           WHEN len(hourly.time) = 0 THEN 'empty'
+         END AS reason
+  FROM weather_docs)
+"""
+
+WEATHER_REFETCH_CHANGES_SQL = _WEATHER_ROWS_SQL + """,
+per_hour AS (
+  SELECT location_id, observation_time, count(DISTINCT doc_path) AS n_docs,
+         arg_min(rows, (fetched_at, doc_path)) AS f, arg_max(rows, (fetched_at, doc_path)) AS l
+  FROM rows GROUP BY location_id, observation_time HAVING count(DISTINCT doc_path) >= 2)
+SELECT location_id, observation_time, CAST(n_docs AS BIGINT) AS n_docs,
+       CAST(f.temperature AS DOUBLE) AS first_temperature,
+       CAST(l.temperature AS DOUBLE) AS last_temperature,
+       CAST(l.temperature AS DOUBLE) - CAST(f.temperature AS DOUBLE) AS delta_temperature,
+       CAST((f.temperature IS DISTINCT FROM l.temperature)::INT
+            + (f.apparent_temperature IS DISTINCT FROM l.apparent_temperature)::INT
+            + (f.relative_humidity_2m IS DISTINCT FROM l.relative_humidity_2m)::INT
+            + (f.precipitation_probability IS DISTINCT FROM l.precipitation_probability)::INT
+            + (f.precipitation_mm IS DISTINCT FROM l.precipitation_mm)::INT
+            + (f.cloud_coverage IS DISTINCT FROM l.cloud_coverage)::INT
+            + (f.uv_index IS DISTINCT FROM l.uv_index)::INT
+            + (f.wind_speed_10m IS DISTINCT FROM l.wind_speed_10m)::INT
+            + (f.wind_direction_deg IS DISTINCT FROM l.wind_direction_deg)::INT AS INT) AS n_changed
+FROM per_hour
+"""
+
+
 def weather_doc_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its first failing check, or valid."""
     return validate_documents(weather_documents(spark, folder))
