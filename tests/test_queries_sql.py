@@ -50,6 +50,8 @@ CASES = [
     (trips.union_members_by_name, trips.UNION_MEMBERS_BY_NAME_SQL),
     (weather.weather_doc_validation, weather.WEATHER_DOC_VALIDATION_SQL),
     (weather.weather_refetch_changes, weather.WEATHER_REFETCH_CHANGES_SQL),
+    (maintenance.delete_trips_where, maintenance.DELETE_TRIPS_WHERE_SQL),
+    (maintenance.redelivery_merge, maintenance.REDELIVERY_MERGE_SQL),
 ]
 
 
@@ -97,3 +99,30 @@ def test_trailing_window_of_a_covered_run(spark, small):
     assert min(hours) == dt.datetime(2025, 7, 31, 0, 0)
     assert max(hours) == dt.datetime(2025, 10, 1, 23, 0)
     assert len(hours) == 1512
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approx_rides_within_five_percent(spark, request, which):
+    """The estimate per month lies within 5% of the exact distinct count of non-empty ride ids.
+
+    Lines without a start time count in 197001, the month of the epoch default.
+    """
+    folder = request.getfixturevalue(which)
+    got = {r["yyyymm"]: r["approx_rides"] for r in trips.approx_rides_per_month(spark, folder).collect()}
+    exact = dict(
+        _duck(
+            folder,
+            """
+            SELECT CAST(substr(coalesce(nullif(started_at, ''), '1970-01'), 1, 4) AS INT) * 100
+                   + CAST(substr(coalesce(nullif(started_at, ''), '1970-01'), 6, 2) AS INT),
+                   count(DISTINCT ride_id) FILTER (WHERE coalesce(ride_id, '') <> '')
+            FROM trip_rows
+            WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')
+              AND coalesce(ride_id, '') <> ''
+            GROUP BY 1
+            """,
+        )
+    )
+    assert set(got) == set(exact)
+    for month, n in exact.items():
+        assert abs(got[month] - n) <= 0.05 * n, month

@@ -50,6 +50,11 @@ def append_trips_by_name(spark: SparkSession, folder: str, archive_path: str | N
     return table.read()
 
 
+DELETE_TRIPS_WHERE_SQL = """
+SELECT * FROM trip_store WHERE NOT coalesce(end_station_id = '', false)
+"""
+
+
 def delete_trips_where(spark: SparkSession, folder: str, predicate: Column | None = None) -> DataFrame:
     """Delete stored trips matching ``predicate`` (default: empty end station id)."""
     predicate = predicate if predicate is not None else (F.col("end_station_id") == "")
@@ -166,6 +171,50 @@ def materialize_layers(spark: SparkSession, folder: str, layers: tuple[str, str,
     return spark.createDataFrame(counts, "layer string, table_name string, rows bigint")
 
 
+# The first delivery of 202408 holding CSV members, overlaid with the month's
+# latest delivery: lines typed as stored (milliseconds kept, coordinates cut
+# toward zero to six decimals), latest version per ride and month, then the purge.
+REDELIVERY_MERGE_SQL = """
+WITH d AS (
+  SELECT archive_path, max(landed_at) AS landed_at FROM trip_members
+  WHERE archive_name = '202408-tripdata.zip'
+    AND member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')
+  GROUP BY archive_path),
+picked AS (
+  (SELECT archive_path FROM d ORDER BY landed_at, archive_path LIMIT 1)
+  UNION
+  (SELECT archive_path FROM d ORDER BY landed_at DESC, archive_path DESC LIMIT 1)),
+typed AS (
+  SELECT coalesce(ride_id, '') AS ride_id,
+         coalesce(rideable_type, '') AS rideable_type,
+         CAST(coalesce(nullif(left(started_at, 23), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS started_at,
+         CAST(coalesce(nullif(left(ended_at, 23), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS ended_at,
+         coalesce(start_station_name, '') AS start_station_name,
+         coalesce(start_station_id, '') AS start_station_id,
+         coalesce(end_station_name, '') AS end_station_name,
+         coalesce(end_station_id, '') AS end_station_id,
+         CAST(coalesce(nullif(regexp_extract(start_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lat,
+         CAST(coalesce(nullif(regexp_extract(start_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lng,
+         CAST(coalesce(nullif(regexp_extract(end_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lat,
+         CAST(coalesce(nullif(regexp_extract(end_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lng,
+         coalesce(member_casual, '') AS member_casual,
+         landed_at AS loaded_at
+  FROM trip_rows
+  WHERE archive_path IN (SELECT archive_path FROM picked)
+    AND member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')),
+keyed AS (SELECT *, CAST(year(started_at) * 100 + month(started_at) AS INT) AS yyyymm FROM typed),
+merged AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (
+    PARTITION BY yyyymm, ride_id
+    ORDER BY loaded_at DESC, rideable_type DESC, started_at DESC, ended_at DESC,
+             start_station_name DESC, start_station_id DESC, end_station_name DESC,
+             end_station_id DESC, start_lat DESC, start_lng DESC, end_lat DESC, end_lng DESC,
+             member_casual DESC) = 1)
+SELECT * FROM merged WHERE ride_id <> '' AND end_station_id <> ''
+"""
+
+
 def redelivery_merge(spark: SparkSession, folder: str, yyyymm: int = 202408) -> DataFrame:
     """Apply a month's corrected redelivery over its first full delivery, then purge.
 
