@@ -52,6 +52,8 @@ CASES = [
     (weather.weather_refetch_changes, weather.WEATHER_REFETCH_CHANGES_SQL),
     (maintenance.delete_trips_where, maintenance.DELETE_TRIPS_WHERE_SQL),
     (maintenance.redelivery_merge, maintenance.REDELIVERY_MERGE_SQL),
+    (weather.compact_weather_months, weather.COMPACT_WEATHER_MONTHS_SQL),
+    (weather.weather_hour_coverage, weather.WEATHER_HOUR_COVERAGE_SQL),
 ]
 
 

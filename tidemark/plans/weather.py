@@ -159,6 +159,60 @@ FROM per_hour
 """
 
 
+COMPACT_WEATHER_MONTHS_SQL = _WEATHER_ROWS_SQL + """,
+filled AS (
+  SELECT location_id, observation_time,
+         CAST(coalesce(temperature, 0) AS FLOAT) AS temperature,
+         CAST(coalesce(apparent_temperature, 0) AS FLOAT) AS apparent_temperature,
+         CAST(coalesce(relative_humidity_2m, 0) AS FLOAT) AS relative_humidity_2m,
+         CAST(coalesce(precipitation_probability, 0) AS FLOAT) AS precipitation_probability,
+         CAST(coalesce(precipitation_mm, 0) AS FLOAT) AS precipitation_mm,
+         CAST(coalesce(cloud_coverage, 0) AS FLOAT) AS cloud_coverage,
+         CAST(coalesce(uv_index, 0) AS FLOAT) AS uv_index,
+         CAST(coalesce(wind_speed_10m, 0) AS FLOAT) AS wind_speed_10m,
+         CAST(coalesce(wind_direction_deg, 0) AS FLOAT) AS wind_direction_deg,
+         fetched_at AS loaded_at,
+         CAST(year(observation_time) * 100 + month(observation_time) AS INT) AS yyyymm
+  FROM rows)
+SELECT * FROM filled
+QUALIFY row_number() OVER (
+  PARTITION BY location_id, observation_time
+  ORDER BY loaded_at DESC, temperature DESC, apparent_temperature DESC, relative_humidity_2m DESC,
+           precipitation_probability DESC, precipitation_mm DESC, cloud_coverage DESC, uv_index DESC,
+           wind_speed_10m DESC, wind_direction_deg DESC) = 1
+"""
+
+# Hours left by applying every document in fetch order, each replacing its
+# location's hours between its first and last in-window hour: an hour of a
+# document survives unless a later document of that location covers it.
+WEATHER_HOUR_COVERAGE_SQL = _WEATHER_ROWS_SQL + """,
+windowed AS (
+  SELECT r.* FROM rows r JOIN docs d USING (doc_path)
+  WHERE r.observation_time >= date_trunc('month', d.run_date - INTERVAL 2 MONTH) - INTERVAL 1 DAY
+    AND r.observation_time < date_trunc('month', d.run_date) + INTERVAL 1 DAY),
+bounds AS (
+  SELECT doc_path, location_id, fetched_at, min(observation_time) AS lo, max(observation_time) AS hi
+  FROM windowed GROUP BY doc_path, location_id, fetched_at),
+kept AS (
+  SELECT w.* FROM windowed w
+  WHERE NOT EXISTS (
+    SELECT 1 FROM bounds b
+    WHERE b.location_id = w.location_id
+      AND (b.fetched_at > w.fetched_at OR (b.fetched_at = w.fetched_at AND b.doc_path > w.doc_path))
+      AND w.observation_time BETWEEN b.lo AND b.hi)),
+per_month AS (
+  SELECT location_id, CAST(year(observation_time) * 100 + month(observation_time) AS INT) AS yyyymm,
+         count(DISTINCT observation_time) AS hours_present,
+         min(observation_time) AS first_hour, max(observation_time) AS last_hour
+  FROM kept GROUP BY ALL)
+SELECT location_id, yyyymm, CAST(hours_present AS BIGINT) AS hours_present,
+       CAST(24 * day(last_day(make_date(yyyymm // 100, yyyymm % 100, 1))) AS BIGINT) AS hours_expected,
+       CAST(24 * day(last_day(make_date(yyyymm // 100, yyyymm % 100, 1))) - hours_present AS BIGINT) AS hours_missing,
+       first_hour, last_hour
+FROM per_month
+"""
+
+
 def weather_doc_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its first failing check, or valid."""
     return validate_documents(weather_documents(spark, folder))
