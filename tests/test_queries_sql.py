@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tidemark.plans import archives, maintenance, schedule, trips, weather
+from tidemark.plans import archives, maintenance, schedule, trip_ingest, trips, weather
 
 CASES = [
     (trips.clean_trips_by_month, trips.CLEAN_TRIPS_BY_MONTH_SQL),
@@ -54,6 +54,7 @@ CASES = [
     (maintenance.redelivery_merge, maintenance.REDELIVERY_MERGE_SQL),
     (weather.compact_weather_months, weather.COMPACT_WEATHER_MONTHS_SQL),
     (weather.weather_hour_coverage, weather.WEATHER_HOUR_COVERAGE_SQL),
+    (trip_ingest.monthly_trip_ingest, trip_ingest.MONTHLY_TRIP_INGEST_SQL),
 ]
 
 

@@ -283,6 +283,75 @@ def latest_trip_run_date(spark: SparkSession, folder: str) -> _dt.date:
     )
 
 
+# One run for the latest requested run date R, as of R 00:00, over the stored
+# table: guard and archive choice, the chosen delivery's lines typed and
+# versioned by their landing time, then the whole table merged and purged.  An
+# error (no candidate and none loaded, or a delivery without CSV members)
+# leaves the stored table as it was.
+MONTHLY_TRIP_INGEST_SQL = """
+WITH run AS (
+  SELECT max(run_date) AS run_date, CAST(max(run_date) AS TIMESTAMP) AS as_of
+  FROM run_requests WHERE job = 'trip_ingest'),
+loaded AS (SELECT DISTINCT yyyymm FROM trip_store),
+cands AS (
+  SELECT l.lag, CAST(strftime(run.run_date - to_months(l.lag), '%Y%m') AS INT) AS yyyymm, run.as_of
+  FROM run CROSS JOIN (VALUES (1), (2)) AS l(lag)),
+open AS (SELECT * FROM cands WHERE yyyymm NOT IN (SELECT yyyymm FROM loaded)),
+visible AS (
+  SELECT o.lag, m.archive_path, max(m.landed_at) AS landed_at
+  FROM open o JOIN trip_members m
+    ON m.archive_name = printf('%06d-tripdata.zip', o.yyyymm) AND m.landed_at <= o.as_of
+  GROUP BY o.lag, m.archive_path),
+pick AS (SELECT archive_path FROM visible ORDER BY lag, landed_at DESC, archive_path DESC LIMIT 1),
+pick_members AS (
+  SELECT count(*) AS n FROM trip_members
+  WHERE archive_path IN (SELECT archive_path FROM pick)
+    AND member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')),
+outcome AS (
+  SELECT CASE
+           WHEN (SELECT count(*) FROM pick) = 1 AND (SELECT n FROM pick_members) = 0 THEN 'error'
+           WHEN (SELECT count(*) FROM pick) = 1 THEN 'loaded'
+           WHEN (SELECT count(*) FROM cands WHERE yyyymm IN (SELECT yyyymm FROM loaded)) > 0 THEN 'skipped'
+           ELSE 'error'
+         END AS o),
+batch AS (
+  SELECT coalesce(ride_id, '') AS ride_id,
+         coalesce(rideable_type, '') AS rideable_type,
+         CAST(coalesce(nullif(left(started_at, 23), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS started_at,
+         CAST(coalesce(nullif(left(ended_at, 23), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS ended_at,
+         coalesce(start_station_name, '') AS start_station_name,
+         coalesce(start_station_id, '') AS start_station_id,
+         coalesce(end_station_name, '') AS end_station_name,
+         coalesce(end_station_id, '') AS end_station_id,
+         CAST(coalesce(nullif(regexp_extract(start_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lat,
+         CAST(coalesce(nullif(regexp_extract(start_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lng,
+         CAST(coalesce(nullif(regexp_extract(end_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lat,
+         CAST(coalesce(nullif(regexp_extract(end_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lng,
+         coalesce(member_casual, '') AS member_casual,
+         landed_at AS loaded_at
+  FROM trip_rows
+  WHERE archive_path IN (SELECT archive_path FROM pick)
+    AND member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')
+    AND (SELECT o FROM outcome) = 'loaded'),
+combined AS (
+  SELECT * FROM trip_store
+  UNION ALL
+  SELECT *, CAST(year(started_at) * 100 + month(started_at) AS INT) AS yyyymm FROM batch),
+merged AS (
+  SELECT * FROM combined
+  QUALIFY row_number() OVER (
+    PARTITION BY yyyymm, ride_id
+    ORDER BY loaded_at DESC, rideable_type DESC, started_at DESC, ended_at DESC,
+             start_station_name DESC, start_station_id DESC, end_station_name DESC,
+             end_station_id DESC, start_lat DESC, start_lng DESC, end_lat DESC, end_lng DESC,
+             member_casual DESC) = 1)
+SELECT * FROM merged
+WHERE (SELECT o FROM outcome) <> 'error' AND ride_id <> '' AND end_station_id <> ''
+UNION ALL
+SELECT * FROM trip_store WHERE (SELECT o FROM outcome) = 'error'
+"""
+
+
 def monthly_trip_ingest(
     spark: SparkSession, folder: str, run_date: _dt.date | None = None, as_of: _dt.datetime | None = None
 ) -> DataFrame:
