@@ -55,6 +55,7 @@ CASES = [
     (weather.compact_weather_months, weather.COMPACT_WEATHER_MONTHS_SQL),
     (weather.weather_hour_coverage, weather.WEATHER_HOUR_COVERAGE_SQL),
     (trip_ingest.monthly_trip_ingest, trip_ingest.MONTHLY_TRIP_INGEST_SQL),
+    (weather.weather_backfill, weather.WEATHER_BACKFILL_SQL),
 ]
 
 

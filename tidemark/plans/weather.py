@@ -185,7 +185,7 @@ QUALIFY row_number() OVER (
 # Hours left by applying every document in fetch order, each replacing its
 # location's hours between its first and last in-window hour: an hour of a
 # document survives unless a later document of that location covers it.
-WEATHER_HOUR_COVERAGE_SQL = _WEATHER_ROWS_SQL + """,
+_WEATHER_KEPT_SQL = _WEATHER_ROWS_SQL + """,
 windowed AS (
   SELECT r.* FROM rows r JOIN docs d USING (doc_path)
   WHERE r.observation_time >= date_trunc('month', d.run_date - INTERVAL 2 MONTH) - INTERVAL 1 DAY
@@ -199,7 +199,25 @@ kept AS (
     SELECT 1 FROM bounds b
     WHERE b.location_id = w.location_id
       AND (b.fetched_at > w.fetched_at OR (b.fetched_at = w.fetched_at AND b.doc_path > w.doc_path))
-      AND w.observation_time BETWEEN b.lo AND b.hi)),
+      AND w.observation_time BETWEEN b.lo AND b.hi))"""
+
+WEATHER_BACKFILL_SQL = _WEATHER_KEPT_SQL + """
+SELECT location_id, observation_time,
+       CAST(coalesce(temperature, 0) AS FLOAT) AS temperature,
+       CAST(coalesce(apparent_temperature, 0) AS FLOAT) AS apparent_temperature,
+       CAST(coalesce(relative_humidity_2m, 0) AS FLOAT) AS relative_humidity_2m,
+       CAST(coalesce(precipitation_probability, 0) AS FLOAT) AS precipitation_probability,
+       CAST(coalesce(precipitation_mm, 0) AS FLOAT) AS precipitation_mm,
+       CAST(coalesce(cloud_coverage, 0) AS FLOAT) AS cloud_coverage,
+       CAST(coalesce(uv_index, 0) AS FLOAT) AS uv_index,
+       CAST(coalesce(wind_speed_10m, 0) AS FLOAT) AS wind_speed_10m,
+       CAST(coalesce(wind_direction_deg, 0) AS FLOAT) AS wind_direction_deg,
+       fetched_at AS loaded_at,
+       CAST(year(observation_time) * 100 + month(observation_time) AS INT) AS yyyymm
+FROM kept
+"""
+
+WEATHER_HOUR_COVERAGE_SQL = _WEATHER_KEPT_SQL + """,
 per_month AS (
   SELECT location_id, CAST(year(observation_time) * 100 + month(observation_time) AS INT) AS yyyymm,
          count(DISTINCT observation_time) AS hours_present,
