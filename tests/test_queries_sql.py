@@ -56,6 +56,10 @@ CASES = [
     (weather.weather_hour_coverage, weather.WEATHER_HOUR_COVERAGE_SQL),
     (trip_ingest.monthly_trip_ingest, trip_ingest.MONTHLY_TRIP_INGEST_SQL),
     (weather.weather_backfill, weather.WEATHER_BACKFILL_SQL),
+    (trips.trip_batch_validation, trips.TRIP_BATCH_VALIDATION_SQL),
+    (maintenance.append_trips_by_name, maintenance.APPEND_TRIPS_BY_NAME_SQL),
+    (maintenance.sorted_month_layout, maintenance.SORTED_MONTH_LAYOUT_SQL),
+    (maintenance.materialize_layers, maintenance.MATERIALIZE_LAYERS_SQL),
 ]
 
 

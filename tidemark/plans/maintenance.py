@@ -42,6 +42,61 @@ def delivery_batch(spark: SparkSession, folder: str, archive_path: str) -> DataF
     return trip_batch(rows, loaded_at="landed_at")
 
 
+# The stored table merged to one row per (yyyymm, ride_id): the greatest
+# loaded_at, ties to the greatest remaining columns in table order.
+_MERGED_STORE_SQL = """
+WITH merged AS (
+  SELECT * FROM trip_store
+  QUALIFY row_number() OVER (
+    PARTITION BY yyyymm, ride_id
+    ORDER BY loaded_at DESC, rideable_type DESC, started_at DESC, ended_at DESC,
+             start_station_name DESC, start_station_id DESC, end_station_name DESC,
+             end_station_id DESC, start_lat DESC, start_lng DESC, end_lat DESC, end_lng DESC,
+             member_casual DESC) = 1)"""
+
+# The stored table plus the earliest delivery holding CSV members, typed as
+# stored, each line versioned by its landing time; nothing merged.
+APPEND_TRIPS_BY_NAME_SQL = """
+WITH first_delivery AS (
+  SELECT archive_path FROM trip_members
+  WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')
+  GROUP BY archive_path ORDER BY min(landed_at), archive_path LIMIT 1),
+typed AS (
+  SELECT coalesce(ride_id, '') AS ride_id,
+         coalesce(rideable_type, '') AS rideable_type,
+         CAST(coalesce(nullif(left(started_at, 23), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS started_at,
+         CAST(coalesce(nullif(left(ended_at, 23), ''), '1970-01-01 00:00:00') AS TIMESTAMP) AS ended_at,
+         coalesce(start_station_name, '') AS start_station_name,
+         coalesce(start_station_id, '') AS start_station_id,
+         coalesce(end_station_name, '') AS end_station_name,
+         coalesce(end_station_id, '') AS end_station_id,
+         CAST(coalesce(nullif(regexp_extract(start_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lat,
+         CAST(coalesce(nullif(regexp_extract(start_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS start_lng,
+         CAST(coalesce(nullif(regexp_extract(end_lat, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lat,
+         CAST(coalesce(nullif(regexp_extract(end_lng, '^-?[0-9]*([.][0-9]{0,6})?'), ''), '0') AS DECIMAL(9,6)) AS end_lng,
+         coalesce(member_casual, '') AS member_casual,
+         landed_at AS loaded_at
+  FROM trip_rows
+  WHERE archive_path = (SELECT archive_path FROM first_delivery)
+    AND member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/'))
+SELECT * FROM trip_store
+UNION ALL
+SELECT *, CAST(year(started_at) * 100 + month(started_at) AS INT) AS yyyymm FROM typed
+"""
+
+# Rewriting the layout changes no row.
+SORTED_MONTH_LAYOUT_SQL = "SELECT * FROM trip_store"
+
+MATERIALIZE_LAYERS_SQL = _MERGED_STORE_SQL + """,
+silver AS (SELECT * FROM merged WHERE ride_id <> '' AND end_station_id <> '')
+SELECT 'bronze' AS layer, 'trips' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM trip_store
+UNION ALL
+SELECT 'silver', 'trips', CAST(count(*) AS BIGINT) FROM silver
+UNION ALL
+SELECT 'gold', 'trips_by_month', CAST(count(DISTINCT yyyymm) AS BIGINT) FROM silver
+"""
+
+
 def append_trips_by_name(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
     """Append one typed delivery to the stored table by column name; nothing is merged."""
     path = archive_path or first_archive_path(spark, folder)
@@ -92,18 +147,6 @@ def sorted_month_layout(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-# The stored table merged to one row per (yyyymm, ride_id): the greatest
-# loaded_at, ties to the greatest remaining columns in table order.
-_MERGED_STORE_SQL = """
-WITH merged AS (
-  SELECT * FROM trip_store
-  QUALIFY row_number() OVER (
-    PARTITION BY yyyymm, ride_id
-    ORDER BY loaded_at DESC, rideable_type DESC, started_at DESC, ended_at DESC,
-             start_station_name DESC, start_station_id DESC, end_station_name DESC,
-             end_station_id DESC, start_lat DESC, start_lng DESC, end_lat DESC, end_lng DESC,
-             member_casual DESC) = 1)"""
-
 PURGE_MISSING_RIDE_ID_SQL = _MERGED_STORE_SQL + """
 SELECT * FROM merged WHERE coalesce(ride_id, '') <> ''
 """

@@ -173,6 +173,31 @@ def stamp_load_time_batch(
     return stamp_load_time(align_trip_columns(lines, keep=["member"]), stamp)
 
 
+# A line fails per column whose non-empty value does not type: a time that is
+# not a valid 'yyyy-MM-dd HH:mm:ss' with an optional 1-9 digit fraction, or a
+# coordinate that is not a plain decimal or, cut to six decimals, is 1000 or more.
+TRIP_BATCH_VALIDATION_SQL = """
+WITH lines AS (
+  SELECT * FROM trip_rows WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/')),
+vals AS (
+  SELECT archive_path, member, ride_id, 'started_at' AS "column", started_at AS value, 'time' AS kind FROM lines
+  UNION ALL SELECT archive_path, member, ride_id, 'ended_at', ended_at, 'time' FROM lines
+  UNION ALL SELECT archive_path, member, ride_id, 'start_lat', start_lat, 'coord' FROM lines
+  UNION ALL SELECT archive_path, member, ride_id, 'start_lng', start_lng, 'coord' FROM lines
+  UNION ALL SELECT archive_path, member, ride_id, 'end_lat', end_lat, 'coord' FROM lines
+  UNION ALL SELECT archive_path, member, ride_id, 'end_lng', end_lng, 'coord' FROM lines)
+SELECT archive_path, member, ride_id, "column", value FROM vals
+WHERE coalesce(value, '') <> ''
+  AND CASE kind
+        WHEN 'time' THEN NOT regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?')
+                         OR try_cast(left(value, 23) AS TIMESTAMP) IS NULL
+        ELSE NOT regexp_full_match(value, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+             OR abs(try_cast(regexp_extract(value, '^[+-]?[0-9]*([.][0-9]{0,6})?') AS DECIMAL(38,6))) >= 1000
+             OR try_cast(regexp_extract(value, '^[+-]?[0-9]*([.][0-9]{0,6})?') AS DECIMAL(38,6)) IS NULL
+      END
+"""
+
+
 def trip_batch_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every failing value of the landed lines, one row per line and column."""
     return trip_line_failures(landed_trip_lines(spark, folder))
