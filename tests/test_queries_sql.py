@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tidemark.plans import archives, maintenance, schedule, trip_ingest, trips, weather
+from tidemark.plans import archives, exports, maintenance, schedule, trip_ingest, trips, weather
 
 CASES = [
     (trips.clean_trips_by_month, trips.CLEAN_TRIPS_BY_MONTH_SQL),
@@ -60,6 +60,8 @@ CASES = [
     (maintenance.append_trips_by_name, maintenance.APPEND_TRIPS_BY_NAME_SQL),
     (maintenance.sorted_month_layout, maintenance.SORTED_MONTH_LAYOUT_SQL),
     (maintenance.materialize_layers, maintenance.MATERIALIZE_LAYERS_SQL),
+    (exports.export_trip_batch_csv, exports.EXPORT_TRIP_BATCH_CSV_SQL),
+    (exports.export_weather_batch_csv, exports.EXPORT_WEATHER_BATCH_CSV_SQL),
 ]
 
 
