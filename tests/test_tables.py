@@ -62,3 +62,27 @@ def test_compact_keeps_latest_version(spark):
     rows = t.read().collect()
     assert sorted(r["temperature"] for r in rows if r["yyyymm"] == 202501) == [5.0, 5.0, 5.0]
     assert len(rows) == 6
+
+
+def test_sorted_layout_files_hold_disjoint_sorted_ranges(spark, small):
+    """Every file is sorted by ride id then load time; files of a month do not overlap."""
+    import pyarrow.parquet as pq
+
+    from tidemark.plans.maintenance import sorted_month_layout
+
+    df = sorted_month_layout(spark, small)
+    files = [r[0] for r in df.select(F.col("_metadata.file_path")).distinct().collect()]
+    assert files
+    ranges: dict[str, list[tuple[str, str]]] = {}
+    for f in files:
+        path = f.removeprefix("file:")
+        t = pq.read_table(path, columns=["ride_id", "loaded_at"]).to_pylist()
+        keys = [(r["ride_id"], r["loaded_at"]) for r in t]
+        assert keys == sorted(keys), f
+        month = next(p for p in path.split("/") if p.startswith("yyyymm="))
+        ranges.setdefault(month, []).append((keys[0][0], keys[-1][0]))
+    for month, spans in ranges.items():
+        spans.sort()
+        for (_, hi), (lo, _) in zip(spans, spans[1:]):
+            assert hi <= lo, month
+    assert df.count() == spark.read.parquet(f"{small}/trip_store.parquet").count()

@@ -46,13 +46,31 @@ def dynamic_overwrite(spark: SparkSession):
 def layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows clustered by month and sorted by the spec's sort key within each file.
 
-    Hash-partitioning on the month and the leading key spreads a month over
-    many tasks (a batch is mostly one month, so the month alone would make
-    one task); each task sorts its rows, so every file comes out sorted.
+    Hash-partitioning on the month and a hash of the whole row spreads a
+    month evenly over tasks, whatever its key skew: a key that holds a large
+    share of a month (``ride_id = ''``, one busy station) is cut into many
+    tasks instead of landing whole in one.  The hash is deterministic, so a
+    retried task rebuilds the same partition.  Each task sorts its rows, so
+    every file comes out sorted; routine rewrites use this layout because it
+    needs no sampling pass over its input.
     """
     sort_cols = [spec.partition, *spec.sort_key]
-    lead = spec.sort_key[0] if spec.sort_key else spec.partition
-    return df.repartition(spec.partition, lead).sortWithinPartitions(*sort_cols)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartition(F.col(spec.partition), spread).sortWithinPartitions(*sort_cols)
+
+
+def range_layout(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """As :func:`layout`, but files of a month hold disjoint, contiguous key ranges.
+
+    Range partitioning on ``(month, *sort_key)`` lets Parquet min/max
+    statistics skip files on a key lookup.  The row hash is the last range
+    column, so a hot key can still be cut into several tasks.  The range
+    bounds come from a sampling pass over the input, so this layout is for
+    explicit layout rewrites, not for every month rewrite.
+    """
+    sort_cols = [spec.partition, *spec.sort_key]
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(*[F.col(c) for c in sort_cols], spread).sortWithinPartitions(*sort_cols)
 
 
 class MonthTable:

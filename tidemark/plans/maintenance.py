@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.predicates import is_missing
 from tidemark.operators.conform import trip_batch
 from tidemark.operators.counts import labelled_row_count
-from tidemark.operators.tables import MonthTable
+from tidemark.operators.tables import MonthTable, range_layout
 from tidemark.plans.quality import merge_and_purge, merged_trips, purge_rules
 from tidemark.plans.trips import LATEST_TRIP_VERSION_SQL, first_archive_path, stored_trips
 from tidemark.schemas import TRIPS
@@ -135,15 +135,13 @@ def compact_trip_months(spark: SparkSession, folder: str, months: Iterable[int]
 def sorted_month_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored table by month, each file sorted by ride id then load time.
 
-    Range partitioning on ``(yyyymm, ride_id)`` gives every task a contiguous
-    key range, so files of a month hold disjoint ride id ranges and Parquet
-    min/max statistics can skip files on a key lookup.
+    The table layout range-partitions on ``(yyyymm, ride_id, loaded_at)``, so
+    files of a month hold disjoint ride id ranges and Parquet min/max
+    statistics can skip files on a key lookup; see
+    :func:`tidemark.operators.tables.range_layout`.
     """
     table = new_trip_table(spark, "layout")
-    rows = stored_trips(spark, folder).repartitionByRange("yyyymm", "ride_id").sortWithinPartitions(
-        "yyyymm", "ride_id", "loaded_at"
-    )
-    rows.write.insertInto(table.name)
+    range_layout(table.conform(stored_trips(spark, folder)), TRIPS).write.insertInto(table.name)
     return table.read()
 
 
