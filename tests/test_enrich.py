@@ -55,3 +55,40 @@ def test_every_trip_kept_once_with_its_start_hour(spark):
         for r in attach_hourly_weather(trips, hourly, LOCATIONS, readings=["temperature"]).collect()
     )
     assert got == [("t1", 1, 1.5), ("t2", 2, 9.5), ("t3", 1, None), ("t3", 1, None), ("t4", None, None)]
+
+
+def test_weather_coverage_matches_brute_force(spark, data_dir):
+    """Trips per month whose start hour has a backfilled weather row at the nearest location."""
+    import glob
+    import os
+
+    import duckdb
+
+    from tidemark.plans.trip_weather import trip_weather_coverage
+    from tidemark.plans.weather import WEATHER_BACKFILL_SQL
+
+    folder = os.path.join(data_dir, "sf0.1")
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE TABLE hourly AS {WEATHER_BACKFILL_SQL}")
+    con.execute("CREATE TABLE locs AS SELECT DISTINCT location_id, latitude, longitude FROM weather_docs")
+    want = con.execute(
+        """
+        WITH keyed AS (
+          SELECT t.yyyymm, date_trunc('hour', t.started_at) AS hour,
+                 (SELECT l.location_id FROM locs l
+                  ORDER BY ((l.longitude - CAST(t.start_lng AS DOUBLE))
+                              * cos(radians((l.latitude + CAST(t.start_lat AS DOUBLE)) / 2))) ** 2
+                           + (l.latitude - CAST(t.start_lat AS DOUBLE)) ** 2,
+                           l.location_id
+                  LIMIT 1) AS loc
+          FROM trip_store t)
+        SELECT k.yyyymm, count(*), count(h.location_id)
+        FROM keyed k LEFT JOIN hourly h ON h.location_id = k.loc AND h.observation_time = k.hour
+        GROUP BY k.yyyymm
+        """
+    ).fetchall()
+    got = {r["yyyymm"]: (r["n_trips"], r["n_with_weather"]) for r in trip_weather_coverage(spark, folder).collect()}
+    assert got == {m: (n, w) for m, n, w in want}
+    assert sum(w for _, _, w in want) > 0

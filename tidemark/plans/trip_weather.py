@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.enrich import attach_hourly_weather, weather_locations
 from tidemark.operators.weather import loadable_documents
@@ -23,3 +24,19 @@ def trips_with_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     locations = weather_locations(loadable_documents(docs))
     hourly = weather_history(docs)
     return attach_hourly_weather(stored_trips(spark, folder), hourly, locations, readings=WEATHER_READINGS)
+
+
+def trip_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored month: trips, trips whose start hour has weather, and their share.
+
+    A trip lacks weather when the backfilled hourly table has no row for its
+    start hour at its nearest location -- months before the first document,
+    or hours that range replacement left uncovered.  One aggregate over the
+    join, combined map-side.
+    """
+    joined = trips_with_hourly_weather(spark, folder)
+    per_month = joined.groupBy("yyyymm").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_trips"),
+        F.count("temperature").cast("bigint").alias("n_with_weather"),
+    )
+    return per_month.withColumn("share_with_weather", F.col("n_with_weather") / F.col("n_trips"))
