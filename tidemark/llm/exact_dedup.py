@@ -15,6 +15,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.sources.tables import read_input
 from tidemark.workspace import new_workspace
@@ -22,7 +23,7 @@ from tidemark.workspace import new_workspace
 PREFIX_CHARS = 128
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _digest(texts: pa.Array) -> pa.Array:
     """SHA-256 (hex) of each text with A-Z lower-cased; bytes.lower() touches nothing else."""
     raw = texts.cast(pa.binary())
