@@ -74,9 +74,9 @@ def chosen_paths(ngrams: np.ndarray, seeds: np.ndarray, threshold: float) -> tup
     """N-grams picked under each seed: (number of the seed, path they lead to)."""
     limit = np.uint64(min(2**64 - 1, int(2**64 / (threshold * len(ngrams)))))
     parents, paths = [], []
-    onward = seeds * np.uint64(3)
-    for i, seed in enumerate(seeds):
-        picked = ngrams[mix(ngrams ^ seed) <= limit]
+    factors, onward = seeds | np.uint64(1), seeds * np.uint64(3)
+    for i, factor in enumerate(factors):  # one product per n-gram scrambles the high bits that decide
+        picked = ngrams[ngrams * factor <= limit]
         parents.append(np.full(len(picked), i))
         paths.append(mix(picked + onward[i]))
     return np.concatenate(parents), np.concatenate(paths)
@@ -184,11 +184,12 @@ def _alike(table: pa.Table) -> np.ndarray:
     n, full = table["n"].to_numpy(), (marks != 0)
     equal = np.zeros((len(n), len(n)), np.int16)
     empty = np.zeros_like(equal)
-    for place in range(PLACES):
-        column = marks[:, place]
-        same = column[:, None] == column[None, :]
-        equal += same
-        empty += same & ~full[:, place, None]
+    step = max(1, (1 << 20) // len(n) ** 2)  # small buckets take all places at once
+    for place in range(0, PLACES, step):
+        some = slice(place, place + step)
+        same = marks[:, None, some] == marks[None, :, some]
+        equal += same.sum(axis=2, dtype=np.int16)
+        empty += (same & ~full[:, None, some]).sum(axis=2, dtype=np.int16)
     close = np.minimum(n[:, None], n[None, :]) >= THRESHOLD * np.maximum(n[:, None], n[None, :])
     return close & (equal - empty >= (THRESHOLD - MARGIN) * (PLACES - empty))
 
