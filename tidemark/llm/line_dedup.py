@@ -73,15 +73,17 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: fl
     places = spark.read.parquet(f"{folder}/places")
 
     per_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "line")).alias("at"))
-    found = may_be_in(docs, places, "doc_id").join(per_doc, "doc_id").select(F.split("text", "\n").alias("all"), F.explode("at").alias("at"))
+    found = may_be_in(docs, places, "doc_id").join(per_doc, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("at").alias("at"))
     hashed = F.array_distinct(F.transform(_words(F.get("all", F.col("at.line"))), lambda w: F.xxhash64(w)))
-    found.select(F.col("at.key").alias("key"), hashed.alias("words")).write.parquet(f"{folder}/words")
+    place = F.struct("doc_id", "at.line")
+    found.select(F.col("at.key").alias("key"), place.alias("place"), hashed.alias("words")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
-    both = pairs.join(words.selectExpr("key AS later", "words AS a"), "later").join(
-        words.selectExpr("key AS earlier", "words AS b"), "earlier"
+    both = pairs.join(words.selectExpr("key AS later", "words AS a", "place AS place_a"), "later").join(
+        words.selectExpr("key AS earlier", "words AS b", "place AS place_b"), "earlier"
     )
     shared = F.size(F.array_intersect("a", "b"))
+    both = both.where(F.col("place_b") < F.col("place_a"))
     return both.where(shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9).select(
         F.col("later").alias("key")
     ).distinct()
@@ -109,7 +111,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         n.alias("n"),
         F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_power(w))).alias("parity"),
         F.transform(F.slice("words", F.lit(1), prefix), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("rarest"),
-        F.array(_smallest(0x5DEECE66D5DEEC), _smallest(0xA3C59AC2F1B7E4)).alias("smallest"),
+        _smallest().alias("smallest"),
     ).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
 
@@ -120,7 +122,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     first.select("key", "at.doc_id", "at.line", "n", "parity", "rarest", "smallest").write.parquet(f"{folder}/first")
     lines = spark.read.parquet(f"{folder}/first")
 
-    by_hash = lines.select(F.explode("smallest").alias("hash"), "doc_id", "line", "key", "n", "parity")
+    by_hash = lines.select(F.col("smallest").alias("hash"), "doc_id", "line", "key", "n", "parity")
     earliest = by_hash.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "key", "n", "parity")).alias("e"), F.count("*").alias("c"))
     led = earliest.where("c > 1").select("hash", "e.key", "e.n", "e.parity")
     near = by_hash.alias("a").join(led.alias("b"), "hash").where((F.col("a.key") != F.col("b.key")) & _may_match("a", "b", threshold))
@@ -128,14 +130,20 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     _verified(docs, lines, pairs, threshold, f"{folder}/1").write.parquet(f"{folder}/removed/step=1")
     removed = spark.read.parquet(f"{folder}/removed/step=1")
 
-    postings = lines.select("doc_id", "line", "key", "n", "parity", F.posexplode("rarest").alias("place", "word"))
-    open_lines = postings.join(removed, "key", "left_anti")
-    a, b = open_lines.alias("a"), postings.alias("b")
-    earlier = F.struct("b.doc_id", "b.line") < F.struct("a.doc_id", "a.line")
+    # Both sides of the join are the same rows, so they are moved once.  A line removed above needs no
+    # earlier match any more: none comes before its ``until``.
+    until = F.when(F.col("gone"), F.lit(-(1 << 63))).otherwise(F.coalesce("doc_id", F.lit(0)))
+    marked = lines.join(removed.select("key", F.lit(True).alias("gone")), "key", "left")
+    postings = marked.select(
+        "key", "n", "parity", F.coalesce("doc_id", F.lit(0)).alias("at"), until.alias("until"), F.posexplode("rarest").alias("place", "word")
+    )
+    a, b = postings.alias("a"), postings.alias("b")
     # The shared words still possible from this place on must suffice.
     room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     enough = room >= (F.col("a.n") + F.col("b.n")) * (threshold / (1 + threshold)) - 1e-6
-    met = a.join(b, (F.col("a.word") == F.col("b.word")) & earlier & enough & _may_match("a", "b", threshold))
+    maybe_earlier = (F.col("a.until") >= F.col("b.at")) & (F.col("a.key") != F.col("b.key"))
+    same_word = F.col("a.word") == F.col("b.word")
+    met = a.join(b, same_word & maybe_earlier & enough & _may_match("a", "b", threshold))
     pairs = met.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
     _verified(docs, lines, pairs, threshold, f"{folder}/2").write.parquet(f"{folder}/removed/step=2")
 
@@ -145,9 +153,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return every.select("key", "doc_id", "line").join(firsts, "key").where(repeated).select("doc_id", "line")
 
 
-def _smallest(seed: int) -> Column:
-    """The smallest scrambled hash of a line's words."""
-    return F.array_min(F.transform("words", lambda w: w.bitwiseAND(F.lit((1 << 56) - 1)).bitwiseXOR(F.lit(seed))))
+def _smallest() -> Column:
+    """The smallest hash of a line's words."""
+    return F.array_min(F.transform("words", lambda w: w.bitwiseAND(F.lit((1 << 56) - 1))))
 
 
 def _power(word: Column) -> Column:
