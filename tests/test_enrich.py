@@ -6,29 +6,30 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-from tidemark.operators.enrich import attach_hourly_weather, nearest_location
+from tidemark.operators.enrich import attach_hourly_weather, nearest_locations
 
 LOCATIONS = [(1, 40.70, -74.00), (2, 40.80, -73.90), (3, 40.72, -74.05)]
 
 
-def _nearest(lat, lng):
-    def d(loc):
-        _, a, b = loc
-        dx = (b - lng) * math.cos(math.radians((a + lat) / 2))
-        return (dx * dx + (a - lat) ** 2, loc[0])
+def _km(lat1, lng1, lat2, lng2):
+    a, b, c, d = map(math.radians, (lat1, lng1, lat2, lng2))
+    h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+    return math.asin(math.sqrt(min(1.0, h)))
 
-    return min(LOCATIONS, key=d)[0]
 
+def _located(spark, rows):
+    return spark.createDataFrame(rows, "location_id long, lat double, lng double")
 
-def test_nearest_location_matches_brute_force(spark):
-    pts = [(40.71 + i * 0.007, -74.06 + j * 0.011) for i in range(15) for j in range(15)]
-    df = spark.createDataFrame([(Decimal(f"{a:.6f}"), Decimal(f"{b:.6f}")) for a, b in pts] + [(None, None)], "lat decimal(9,6), lng decimal(9,6)")
-    got = df.select("lat", "lng", nearest_location(df["lat"], df["lng"], LOCATIONS).alias("loc")).collect()
-    for r in got:
-        if r["lat"] is None:
-            assert r["loc"] is None
-        else:
-            assert r["loc"] == _nearest(float(r["lat"]), float(r["lng"]))
+
+def test_nearest_location_matches_brute_force_among_many(spark):
+    """More than 10,000 made-up locations; points beside, between and far from them, and none at all."""
+    grid = [(i * 120 + j, 40 + i * 0.01, -75 + j * 0.013) for i in range(100) for j in range(120)]
+    places = grid + [(90001, 10.0, 179.95), (90002, -60.0, 20.0), (90003, 10.0, 179.95)]
+    pts = [(40.3 + i * 0.0171, -74.2 + i * 0.0093) for i in range(30)] + [(10.0, -179.99), (-89.0, 3.0), (5.0, -30.0), (0.0, 12.0)]
+    df = spark.createDataFrame([(Decimal(f"{a:.6f}"), Decimal(f"{b:.6f}")) for a, b in pts] + [(None, None), (Decimal(0), Decimal(0))], "lat decimal(9,6), lng decimal(9,6)")
+    got = {(float(r["lat"]), float(r["lng"])): r["location_id"] for r in nearest_locations(df, _located(spark, places)).collect()}
+    want = {(round(a, 6), round(b, 6)): min(places, key=lambda p: (_km(round(a, 6), round(b, 6), p[1], p[2]), p[0]))[0] for a, b in pts}
+    assert got == want
 
 
 def test_every_trip_kept_once_with_its_start_hour(spark):
@@ -39,6 +40,7 @@ def test_every_trip_kept_once_with_its_start_hour(spark):
             ("t3", dt.datetime(2025, 1, 2, 9, 0, 0), Decimal("40.700000"), Decimal("-74.000000")),
             ("t3", dt.datetime(2025, 1, 2, 9, 0, 0), Decimal("40.700000"), Decimal("-74.000000")),
             ("t4", dt.datetime(2025, 1, 1, 8, 30, 0), None, None),
+            ("t5", dt.datetime(2025, 1, 1, 8, 30, 0), Decimal(0), Decimal(0)),
         ],
         "ride_id string, started_at timestamp_ntz, start_lat decimal(9,6), start_lng decimal(9,6)",
     )
@@ -52,9 +54,9 @@ def test_every_trip_kept_once_with_its_start_hour(spark):
     )
     got = sorted(
         (r["ride_id"], r["weather_location_id"], r["temperature"])
-        for r in attach_hourly_weather(trips, hourly, LOCATIONS, readings=["temperature"]).collect()
+        for r in attach_hourly_weather(trips, hourly, _located(spark, LOCATIONS), readings=["temperature"]).collect()
     )
-    assert got == [("t1", 1, 1.5), ("t2", 2, 9.5), ("t3", 1, None), ("t3", 1, None), ("t4", None, None)]
+    assert got == [("t1", 1, 1.5), ("t2", 2, 9.5), ("t3", 1, None), ("t3", 1, None), ("t4", None, None), ("t5", None, None)]
 
 
 def test_weather_coverage_matches_brute_force(spark, data_dir):

@@ -125,6 +125,26 @@ def trip_batch(
     return to_stored_trips(typed.withColumnRenamed("__version", "loaded_at"))
 
 
+def failing_values() -> Column:
+    """Column names and values of a trip line that do not type correctly, as an array."""
+    checks = []
+    for c in TRIP_TIME_COLUMNS:
+        bad = ~is_missing_text(c) & (~F.col(c).rlike(TIMESTAMP_PATTERN) | parse_timestamp_text(c, "millisecond").isNull())
+        checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))))
+    for c in TRIP_COORD_COLUMNS:
+        bad = ~is_missing_text(c) & (~F.col(c).rlike(DECIMAL_PATTERN) | parse_decimal_text(c).isNull())
+        checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def trip_batch_months(rows: DataFrame) -> DataFrame:
+    """Per line of a trip CSV member: its archive, whether it is malformed, and the month it is stored in."""
+    started = F.coalesce(parse_timestamp_text("started_at", "millisecond"), F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
+    return trip_member_lines(rows).select(
+        "archive_path", (F.size(failing_values()) > 0).alias("failed"), month_key(started).alias("yyyymm")
+    )
+
+
 def trip_line_failures(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("archive_path", "member", "ride_id")) -> DataFrame:
     """One row per line and failing column: ``(*keep, column, value)``.
 
@@ -133,14 +153,7 @@ def trip_line_failures(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("a
     a decimal number that, cut to six decimals, fits DECIMAL(9,6).  Missing
     values are not failures.  No row means the batch is loadable.
     """
-    checks = []
-    for c in TRIP_TIME_COLUMNS:
-        bad = ~is_missing_text(c) & (~F.col(c).rlike(TIMESTAMP_PATTERN) | parse_timestamp_text(c, "millisecond").isNull())
-        checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))))
-    for c in TRIP_COORD_COLUMNS:
-        bad = ~is_missing_text(c) & (~F.col(c).rlike(DECIMAL_PATTERN) | parse_decimal_text(c).isNull())
-        checks.append(F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))))
-    failures = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    failures = failing_values()
     return (
         lines.select(*[F.col(c) for c in keep], F.explode(failures).alias("f"))
         .select(*keep, "f.column", "f.value")

@@ -1,74 +1,103 @@
 """Attaching hourly weather to trips.
 
-A trip takes the weather of its start hour at the weather location nearest
-to its start point.  Weather locations are few (one forecast point per
-city), so the nearest one is picked per row by an expression over a small
-literal array of locations, with no join; the hourly weather itself is then
-joined on ``(location_id, hour)``.  The weather side is broadcast only when
-its row count is measured to be under a bound, otherwise Spark shuffles both
-sides on the join key and adaptive execution splits skewed hours.
+A trip takes the weather of its start hour at the weather location nearest to
+its start point.  The nearest location is found once per distinct start point, on
+a grid: a point is joined only to the locations of its own and the neighbouring
+cells.  Points that find none near enough go on to a coarser grid.  The hourly
+weather is then joined on location and hour; Spark chooses how.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most locations embedded in one literal array for the nearest-point search.
-MAX_LOCATIONS = 10_000
-# Most hourly weather rows shipped to every executor for a broadcast join
-# (about 20 MB at ~80 bytes per row); beyond it both sides are shuffled.
-MAX_BROADCAST_HOURS = 250_000
+from tidemark.workspace import new_workspace
 
+EARTH_KM = 6371.0088
+#: Cell sizes in degrees, tried in turn.  Only points far from every location reach the last.
+CELLS = (0.02, 0.2, 2.0, 20.0)
+
+
+def has_point(lat: Column, lng: Column) -> Column:
+    """Whether there is a start point; a missing one is stored as (0, 0)."""
+    return lat.isNotNull() & lng.isNotNull() & ~((lat == 0) & (lng == 0))
 
-def weather_locations(docs: DataFrame) -> list[tuple[int, float, float]]:
-    """Distinct ``(location_id, latitude, longitude)`` of the documents, size-checked."""
-    locs = docs.select("location_id", "latitude", "longitude").where(
-        F.col("location_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
-    locs = locs.groupBy("location_id").agg(F.first("latitude").alias("lat"), F.first("longitude").alias("lng"))
-    head = locs.limit(MAX_LOCATIONS + 1).collect()
-    if len(head) > MAX_LOCATIONS:
-        raise ValueError(f"more than {MAX_LOCATIONS} weather locations; assign trips to locations with a spatial join")
-    return sorted((int(r["location_id"]), float(r["lat"]), float(r["lng"])) for r in head)
 
+def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Haversine distance in kilometres."""
+    half_lat, half_lng = F.radians(lat2 - lat1) / 2, F.radians(lng2 - lng1) / 2
+    a = F.sin(half_lat) * F.sin(half_lat) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(half_lng) * F.sin(half_lng)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
-def nearest_location(lat: Column, lng: Column, locations: list[tuple[int, float, float]]) -> Column:
-    """``location_id`` of the nearest location to ``(lat, lng)``; null without a point or locations.
 
-    Distance is the equirectangular approximation, exact enough to rank
-    forecast points a few kilometres apart; ties go to the smaller id.
+def nearest_locations(points: DataFrame, locations: DataFrame) -> DataFrame:
+    """The nearest location of every distinct ``lat, lng``: ``lat, lng, location_id``.
+
+    ``locations`` has ``location_id, lat, lng``.  Distance is along the great circle; ties go to the
+    smaller id.  Without locations the result is empty.
     """
-    if not locations:
-        return F.lit(None).cast("long")
-    arr = F.array(
-        *[F.struct(F.lit(i).cast("long").alias("id"), F.lit(a).alias("lat"), F.lit(b).alias("lng")) for i, a, b in locations]
-    )
-    la, ln = lat.cast("double"), lng.cast("double")
+    spark = points.sparkSession
+    folder = new_workspace(spark, "nearest")
+    points.select("lat", "lng").where(has_point(F.col("lat"), F.col("lng"))).distinct().write.parquet(f"{folder}/open0")
+    places = locations.select("location_id", F.col("lat").cast("double").alias("y"), F.col("lng").cast("double").alias("x"))
+    x, y = F.col("lng").cast("double"), F.col("lat").cast("double")
+    distance = great_circle_km(y, x, F.col("y"), F.col("x"))
+    best = F.min(F.struct(distance.alias("km"), "location_id")).alias("best")
+    found = []
+    for level, size in enumerate((*CELLS, None)):
+        points = spark.read.parquet(f"{folder}/open{level}")
+        if points.isEmpty():
+            break
+        if size is None:
+            near = points.withColumn("cell", F.lit(0)).join(places.withColumn("cell", F.lit(0)), "cell")
+            safe = F.lit(True)
+        else:
+            # Copies a turn away let cells meet across the date line.
+            turned = places.withColumn("gx", F.explode(F.array(F.col("x") - 360, F.col("x"), F.col("x") + 360)))
+            around = [F.explode(F.sequence(F.floor(F.col(c) / size) - 1, F.floor(F.col(c) / size) + 1)) for c in ("gx", "y")]
+            cells = turned.withColumn("cx", around[0]).withColumn("cy", around[1])
+            near = points.withColumn("cx", F.floor(x / size)).withColumn("cy", F.floor(y / size)).join(cells, ["cx", "cy"])
+            # Any location outside these cells is at least this far away.
+            narrowest = F.cos(F.radians(F.least(F.abs(y) + size, F.lit(90.0))))
+            safe = F.col("best.km") <= narrowest * (0.98 * math.radians(size) * EARTH_KM)
+        nearest = near.groupBy("lat", "lng").agg(best).where(safe).select("lat", "lng", "best.location_id")
+        nearest.write.parquet(f"{folder}/found{level}")
+        found.append(spark.read.parquet(f"{folder}/found{level}"))
+        if size is not None:
+            points.join(found[-1], ["lat", "lng"], "left_anti").write.parquet(f"{folder}/open{level + 1}")
+    if not found:
+        return points.join(places.select("location_id"), F.lit(False))
+    out = found[0]
+    for more in found[1:]:
+        out = out.union(more)
+    return out
 
-    def dist(p: Column) -> Column:
-        dx = (p["lng"] - ln) * F.cos(F.radians((p["lat"] + la) / 2))
-        dy = p["lat"] - la
-        return F.struct((dx * dx + dy * dy).alias("d"), p["id"].alias("id"))
 
-    best = F.array_min(F.transform(arr, dist))["id"]
-    return F.when(la.isNotNull() & ln.isNotNull(), best)
+def with_nearest_location(trips: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``weather_location_id``, null for trips without a start point."""
+    start = trips.select(F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"))
+    nearest = nearest_locations(start, locations).select(
+        F.col("lat").alias("start_lat"), F.col("lng").alias("start_lng"), F.col("location_id").alias("weather_location_id")
+    )
+    return trips.join(nearest, ["start_lat", "start_lng"], "left").select(*trips.columns, "weather_location_id")
 
 
 def attach_hourly_weather(
     trips: DataFrame,
     hourly: DataFrame,
-    locations: list[tuple[int, float, float]],
+    locations: DataFrame,
     time_column: str = "started_at",
     readings: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
     """Every trip, left-joined to the weather of its start hour at its nearest location.
 
-    ``hourly`` holds one row per ``(location_id, observation_time)``; trips
-    without a matching hour keep null readings.  No trip is dropped or
-    repeated.
+    ``hourly`` holds one row per ``(location_id, observation_time)``; trips without a start point or
+    a matching hour keep null readings.  No trip is dropped or repeated.
     """
-    keyed = trips.withColumn("weather_location_id", nearest_location(F.col("start_lat"), F.col("start_lng"), locations))
+    keyed = with_nearest_location(trips, locations)
     keyed = keyed.withColumn("weather_hour", F.date_trunc("hour", F.col(time_column)).cast("timestamp_ntz"))
     cols = list(readings) or [c for c in hourly.columns if c not in ("location_id", "observation_time", "loaded_at", "yyyymm")]
     side = hourly.select(
@@ -76,7 +105,4 @@ def attach_hourly_weather(
         F.col("observation_time").alias("weather_hour"),
         *cols,
     )
-    n = side.count()
-    if n <= MAX_BROADCAST_HOURS:
-        side = F.broadcast(side)
     return keyed.join(side, ["weather_location_id", "weather_hour"], "left")

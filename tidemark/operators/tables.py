@@ -9,8 +9,9 @@ no rows).  Untouched months are never read or written, so their files stay
 byte-for-byte the same.
 
 One routine, :meth:`MonthTable.rewrite_months`, serves delete-by-predicate,
-range replacement and compaction.  A failed rewrite leaves the table as it
-was: the writer stages output and commits only when every task succeeded.
+range replacement and compaction.  A failed task leaves the table as it was:
+the writer stages output and commits only when every task succeeded.  Only a
+driver lost during the commit itself can leave months to be written again.
 Concurrent writers to one table are not supported; DataFrames made before a
 rewrite must be re-read after it.
 """
@@ -23,11 +24,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import month_key
 from tidemark.functions.predicates import is_true
+from tidemark.operators.conform import load_stamp
 from tidemark.operators.versions import latest_version
 from tidemark.schemas import TableSpec
 
 
+#: Values of omitted columns by type; numbers are 0.
+_DEFAULTS = {"string": "", "timestamp_ntz": "1970-01-01 00:00:00"}
+
+
 @contextlib.contextmanager
 def dynamic_overwrite(spark: SparkSession):
     """Session-level dynamic partition overwrite for the duration of a write."""
@@ -46,17 +53,12 @@ def dynamic_overwrite(spark: SparkSession):
 def layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows clustered by month and sorted by the spec's sort key within each file.
 
-    Hash-partitioning on the month and a hash of the whole row spreads a
-    month evenly over tasks, whatever its key skew: a key that holds a large
-    share of a month (``ride_id = ''``, one busy station) is cut into many
-    tasks instead of landing whole in one.  The hash is deterministic, so a
-    retried task rebuilds the same partition.  Each task sorts its rows, so
-    every file comes out sorted; routine rewrites use this layout because it
-    needs no sampling pass over its input.
+    Spark rebalances the months by their size: small ones share a task, large
+    ones are split over several, whatever their keys.  So the number of files
+    follows the data, not tasks times months.
     """
     sort_cols = [spec.partition, *spec.sort_key]
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartition(F.col(spec.partition), spread).sortWithinPartitions(*sort_cols)
+    return df.hint("rebalance", spec.partition).sortWithinPartitions(*sort_cols)
 
 
 def range_layout(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -116,13 +118,29 @@ class MonthTable:
         return df
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Bind ``df`` to the table by column name, in table order, with table types."""
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema.fields])
+        """Bind ``df`` to the table by column name, in table order, with table types.
+
+        Omitted columns take their defaults: empty text, zero or the epoch; the month follows from
+        the time column and the version is the time of the load.
+        """
+        have = set(df.columns)
+        columns = []
+        for f in self.spec.schema.fields:
+            if f.name in have:
+                value = F.col(f.name)
+            elif f.name == self.spec.version:
+                value = load_stamp()
+            elif f.name == self.spec.partition:
+                value = month_key(self.spec.time_column) if self.spec.time_column in have else F.lit(197001)
+            else:
+                value = F.lit(_DEFAULTS.get(f.dataType.typeName(), 0))
+            columns.append(value.cast(f.dataType).alias(f.name))
+        return df.select(*columns)
 
     # -- writing ------------------------------------------------------------
     def append(self, df: DataFrame) -> None:
         """Append rows; only months present in ``df`` receive files."""
-        self.conform(df).write.insertInto(self.name, overwrite=False)
+        layout(self.conform(df), self.spec).write.insertInto(self.name, overwrite=False)
 
     def drop_months(self, months: Iterable[int]) -> None:
         for m in sorted(set(months)):
@@ -189,8 +207,14 @@ class MonthTable:
         if not months:
             return []
         key = list(key) if key is not None else self.spec.merge_key
-        merged = latest_version(self.read(months), key, self.spec.version)
-        self.rewrite_months(merged, months)
+        # The merged rows are stored first and then put in place month by month, so the table is
+        # complete after each month and an interrupted run can be repeated.
+        stage = f"{self.name}_compacted"
+        merged = layout(latest_version(self.read(months), key, self.spec.version), self.spec)
+        merged.write.mode("overwrite").partitionBy(self.spec.partition).saveAsTable(stage)
+        for month in months:
+            self.rewrite_months(self.spark.table(stage).where(F.col(self.spec.partition) == month), [month])
+        self.spark.sql(f"DROP TABLE IF EXISTS {stage}")
         return months
 
     def replace_range(self, batch: DataFrame, bounds: DataFrame, group: Sequence[str], months: Iterable[int]) -> dict:
@@ -204,10 +228,8 @@ class MonthTable:
         t = self.spec.time_column
         months = sorted(set(months))
         stored = self.read(months).alias("s")
-        # One bounds row per group of the batch (a batch is one run's documents),
-        # so the broadcast side is bounded by the batch, not by the table.
         b = bounds.select(*group, "lo", "hi").alias("b")
         cond = [F.col(f"s.{g}") == F.col(f"b.{g}") for g in group]
         cond += [F.col(f"s.{t}") >= F.col("b.lo"), F.col(f"s.{t}") <= F.col("b.hi")]
-        kept = stored.join(F.broadcast(b), cond, "left_anti")
+        kept = stored.join(b, cond, "left_anti")
         return self.rewrite_months(kept.unionByName(self.conform(batch)), months)

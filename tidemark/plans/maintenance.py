@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.predicates import is_missing
 from tidemark.operators.conform import trip_batch
 from tidemark.operators.counts import labelled_row_count
-from tidemark.operators.tables import MonthTable, range_layout
+from tidemark.operators.tables import MonthTable, layout, range_layout
 from tidemark.plans.quality import merge_and_purge, merged_trips, purge_rules
 from tidemark.plans.trips import LATEST_TRIP_VERSION_SQL, first_archive_path, stored_trips
 from tidemark.schemas import TRIPS
@@ -160,14 +160,16 @@ SELECT * FROM merged WHERE coalesce(ride_id, '') <> '' AND coalesce(end_station_
 
 def _purge_one(spark: SparkSession, folder: str, rule: tuple[str, Column], purpose: str) -> DataFrame:
     table = stored_copy(spark, folder, purpose)
-    merge_and_purge(table, rules=[("merge_only", F.lit(False))])
-    removed = table.delete_where(rule[1])
-    labelled_row_count(table.read(), rule[0]).withColumn("rows", F.lit(removed).cast("bigint")).write.mode(
-        "overwrite"
-    ).saveAsTable(f"{table.name}_purge_report")
+    merge_and_purge(table, rules=[rule], report=lambda counts: _store_counts(table, counts))
     return table.read()
 
 
+def _store_counts(table: MonthTable, counts: dict) -> None:
+    """Store the rows that fail each rule beside the table."""
+    rows = table.spark.createDataFrame(list(counts.items()), "rule string, n_rows bigint")
+    rows.write.mode("overwrite").saveAsTable(f"{table.name}_violations")
+
+
 def purge_missing_ride_id(spark: SparkSession, folder: str) -> DataFrame:
     """Merge versions, then count and delete rows without a ride id (no rewrite when none)."""
     return _purge_one(spark, folder, ("ride_id", is_missing("ride_id")), "purge-ride")
@@ -181,10 +183,7 @@ def purge_missing_end_station(spark: SparkSession, folder: str) -> DataFrame:
 def trip_quality_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge, count both rules, and delete failing rows in one rewrite of the touched months."""
     table = stored_copy(spark, folder, "quality")
-    counts = merge_and_purge(table)
-    spark.createDataFrame([(k, v) for k, v in counts.items()], "rule string, n_rows bigint").write.mode(
-        "overwrite"
-    ).saveAsTable(f"{table.name}_violations")
+    merge_and_purge(table, report=lambda counts: _store_counts(table, counts))
     return table.read()
 
 
@@ -195,12 +194,12 @@ def materialize_layers(spark: SparkSession, folder: str, layers: tuple[str, str,
     for db in layers:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{ws}/{db}.db'")
     raw = stored_trips(spark, folder)
-    raw.write.mode("overwrite").partitionBy("yyyymm").saveAsTable(f"{bronze}.trips")
+    layout(raw, TRIPS).write.mode("overwrite").partitionBy("yyyymm").saveAsTable(f"{bronze}.trips")
     bad = F.lit(False)
     for _, p in purge_rules():
         bad = bad | p
     clean = merged_trips(spark.table(f"{bronze}.trips")).where(~bad)
-    clean.write.mode("overwrite").partitionBy("yyyymm").saveAsTable(f"{silver}.trips")
+    layout(clean, TRIPS).write.mode("overwrite").partitionBy("yyyymm").saveAsTable(f"{silver}.trips")
     spark.table(f"{silver}.trips").groupBy("yyyymm").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).write.mode(
         "overwrite"
     ).saveAsTable(f"{gold}.trips_by_month")

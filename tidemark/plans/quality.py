@@ -14,13 +14,13 @@ from the stage after a restart.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import is_missing
-from tidemark.operators.tables import MonthTable
+from tidemark.operators.tables import MonthTable, layout
 from tidemark.operators.versions import latest_version
 from tidemark.schemas import TRIPS
 
@@ -79,7 +79,7 @@ def stage_merge(
     if extra is not None:
         source = source.unionByName(table.conform(extra))
     merged = merged_trips(source).withColumn(RULE_COLUMN, failed_rule(rules))
-    merged.write.mode("overwrite").partitionBy("yyyymm").saveAsTable(stage)
+    layout(merged, table.spec).write.mode("overwrite").partitionBy("yyyymm").saveAsTable(stage)
     counts = dict(
         table.spark.table(stage).where(F.col(RULE_COLUMN).isNotNull()).groupBy(RULE_COLUMN).count().collect()
     )
@@ -99,11 +99,12 @@ def merge_and_purge(
     extra: DataFrame | None = None,
     stage: str | None = None,
     rules: list[tuple[str, Column]] | None = None,
+    report: Callable[[dict], None] = lambda counts: None,
 ) -> dict:
     """Merge and purge ``months`` of ``table`` (default: only months that change), with ``extra`` rows.
 
-    Returns the rows removed by each rule, counted after merging and before
-    deleting.  Without ``months`` the whole table is checked and only months
+    Returns the rows removed by each rule, counted after merging; ``report``
+    gets the counts before anything is deleted.  Without ``months`` the whole table is checked and only months
     with redundant versions or violations are rewritten.
     """
     rules = rules or purge_rules()
@@ -116,15 +117,13 @@ def merge_and_purge(
             if (r["n_merged"] or 0) < r["n_stored"] or any((r[f"bad_{name}"] or 0) > 0 for name, _ in rules)
         ]
         if extra is None and not months:
-            return {name: 0 for name, _ in rules}
+            counts = {name: 0 for name, _ in rules}
+            report(counts)
+            return counts
     if extra is not None:
         months = sorted(set(months) | set(r[0] for r in extra.select("yyyymm").distinct().collect()))
     counts = stage_merge(table, months, stage, extra, rules)
+    report(counts)
     commit_stage(table, stage, months)
     table.spark.sql(f"DROP TABLE IF EXISTS {stage}")
     return counts
-
-
-def purge_rule(table: MonthTable, rule: tuple[str, Column]) -> int:
-    """Count rows failing one rule; rewrite the months with matches only when there are any."""
-    return table.delete_where(rule[1])

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import is_trip_member
-from tidemark.operators.conform import trip_batch
+from tidemark.operators.conform import trip_batch, trip_batch_months
 from tidemark.operators.tables import MonthTable
 from tidemark.plans.maintenance import new_trip_table
 from tidemark.plans.quality import commit_stage, stage_merge
@@ -107,6 +107,15 @@ def delivery_index(listing: DataFrame) -> dict[str, list[Delivery]]:
     return out
 
 
+@dataclass
+class Content:
+    """What the trip lines of one archive hold."""
+
+    lines: int = 0
+    failures: int = 0
+    months: list[int] = field(default_factory=list)
+
+
 class TripIngest:
     """Applies trip runs to a stored table, recording progress so a replay can resume."""
 
@@ -127,6 +136,7 @@ class TripIngest:
         self.mode = mode
         self.suffix = archive_suffix
         self._merged: bool | None = None
+        self._contents: dict[str, Content] | None = None
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} ({PROGRESS_SCHEMA}) USING parquet")
 
     # -- progress record ----------------------------------------------------
@@ -153,6 +163,17 @@ class TripIngest:
         done = self.spark.table(self.progress).where(F.col("phase") == "done")
         return done.orderBy("seq").select(*REPORT_COLUMNS)
 
+    def contents(self) -> dict[str, Content]:
+        """Lines, malformed lines and months of every archive, from one pass over all landed lines."""
+        if self._contents is None:
+            rows = trip_batch_months(self.lines).groupBy("archive_path").agg(
+                F.count("*").alias("lines"), F.count_if("failed").alias("failures"), F.collect_set("yyyymm").alias("months")
+            )
+            self._contents = {
+                r["archive_path"]: Content(r["lines"], r["failures"], sorted(r["months"])) for r in rows.collect()
+            }
+        return self._contents
+
     # -- one run ------------------------------------------------------------
     def decide(self, run: Run) -> dict:
         """Guard and archive selection against the table as it is now."""
@@ -195,17 +216,14 @@ class TripIngest:
         batch_months: list[int] = []
         if rep["outcome"] == "loaded":
             d: Delivery = rep.pop("delivery")
-            batch = trip_batch(self.lines.where(F.col("archive_path") == d.archive_path), loaded_at="landed_at")
-            try:
-                per_month = batch.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("n")).collect()
-            except Exception as exc:  # a malformed value fails the whole batch
-                if "malformed" not in str(exc):
-                    raise
+            content = self.contents().get(d.archive_path, Content())
+            if content.failures:  # a malformed value fails the whole batch
                 rep.update(outcome="error", yyyymm=None, n_members=0, months=[], stage=None)
                 self._record(run, "staged", rep)
                 return rep
-            batch_months = [r["yyyymm"] for r in per_month]
-            rep["n_rows"] = int(sum(r["n"] for r in per_month))
+            batch = trip_batch(self.lines.where(F.col("archive_path") == d.archive_path), loaded_at="landed_at")
+            batch_months = content.months
+            rep["n_rows"] = content.lines
         first = not self._merged_before()
         months = sorted(set(batch_months) | (set(self.table.months()) if first else set()))
         stage = f"{self.table.name}_stage_{run.run_id}_{run.seq}"

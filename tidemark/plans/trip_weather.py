@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.enrich import attach_hourly_weather, weather_locations
-from tidemark.operators.weather import loadable_documents
+from tidemark.operators.enrich import attach_hourly_weather, has_point, with_nearest_location
+from tidemark.plans.quality import failed_rule, merged_trips
 from tidemark.plans.trips import stored_trips
 from tidemark.plans.weather import weather_documents, weather_history
 from tidemark.schemas import WEATHER_READINGS
+from tidemark.workspace import new_workspace
+
+#: Trip times are local to this zone; weather times are GMT.
+TRIP_ZONE = "America/New_York"
+
+
+def weather_locations(docs: DataFrame) -> DataFrame:
+    """``location_id, lat, lng`` of every location, from its latest document."""
+    latest = F.max_by(F.struct("latitude", "longitude"), F.struct("fetched_at", "doc_path")).alias("at")
+    known = docs.where("location_id is not null").groupBy("location_id").agg(latest)
+    return known.select("location_id", F.col("at.latitude").alias("lat"), F.col("at.longitude").alias("lng")).dropna()
 
 
 def trips_with_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +32,7 @@ def trips_with_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     cover keep null readings.
     """
     docs = weather_documents(spark, folder)
-    locations = weather_locations(loadable_documents(docs))
+    locations = weather_locations(docs)
     hourly = weather_history(docs)
     return attach_hourly_weather(stored_trips(spark, folder), hourly, locations, readings=WEATHER_READINGS)
 
@@ -40,3 +51,27 @@ def trip_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.count("temperature").cast("bigint").alias("n_with_weather"),
     )
     return per_month.withColumn("share_with_weather", F.col("n_with_weather") / F.col("n_trips"))
+
+
+def hourly_rides_with_weather(spark: SparkSession, folder: str, layer: str = "gold") -> DataFrame:
+    """Rides started per weather location and GMT hour, beside that hour's readings.
+
+    Trips are merged and purged first, and those without a start point left out.  Hours with weather
+    but no ride count zero; hours with rides but no weather have null readings.  The result is stored
+    as a table of the ``layer`` database.
+    """
+    docs = weather_documents(spark, folder, "area_weather_docs")
+    trips = merged_trips(stored_trips(spark, folder)).where(failed_rule().isNull())
+    trips = trips.where(has_point(F.col("start_lat"), F.col("start_lng"))).select("started_at", "start_lat", "start_lng")
+    hour = F.date_trunc("hour", F.convert_timezone(F.lit(TRIP_ZONE), F.lit("UTC"), F.col("started_at"))).cast("timestamp_ntz")
+    located = with_nearest_location(trips, weather_locations(docs))
+    rides = located.groupBy(F.col("weather_location_id").alias("location_id"), hour.alias("observation_time")).agg(
+        F.count("*").alias("rides")
+    )
+    hourly = weather_history(docs).select("location_id", "observation_time", *WEATHER_READINGS)
+    out = hourly.join(rides, ["location_id", "observation_time"], "full").select(
+        "location_id", "observation_time", F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides"), *WEATHER_READINGS
+    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{new_workspace(spark, 'layers')}/{layer}.db'")
+    out.write.mode("overwrite").saveAsTable(f"{layer}.hourly_rides_with_weather")
+    return spark.table(f"{layer}.hourly_rides_with_weather")

@@ -35,9 +35,9 @@ from tidemark.sources.tables import read_input
 from tidemark.workspace import new_database, new_workspace
 
 
-def weather_documents(spark: SparkSession, folder: str) -> DataFrame:
+def weather_documents(spark: SparkSession, folder: str, name: str = "weather_docs") -> DataFrame:
     """Landed weather documents bound to the document schema by name."""
-    df = read_input(spark, folder, "weather_docs")
+    df = read_input(spark, folder, name)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in WEATHER_DOC_SCHEMA.fields])
 
 
@@ -347,7 +347,9 @@ def weather_refresh(spark: SparkSession, folder: str, run_date: _dt.date | None
     The table starts empty; every document fetched up to the run's last
     fetch is applied in fetch order.  Documents before the run's first one
     form the history (one pass); the run's documents, and any fetched among
-    them, are applied one batch at a time as partition rewrites.
+    them, are applied one batch at a time as partition rewrites.  Refused
+    documents of the run and its history are listed beside the table, with
+    path and reason.
     """
     run_date = run_date or latest_weather_run(spark, folder)
     docs = weather_documents(spark, folder)
@@ -361,6 +363,7 @@ def weather_refresh(spark: SparkSession, folder: str, run_date: _dt.date | None
     t0, p0 = ntz_literal(first["fetched_at"]), F.lit(first["doc_path"])
     before = (F.col("fetched_at") < t0) | ((F.col("fetched_at") == t0) & (F.col("doc_path") < p0))
     table.append(weather_history(upto.where(before)))
+    rejected_documents(upto).write.mode("overwrite").saveAsTable(table.name.replace("raw_weather", "rejected_documents"))
     pending = upto.where(~before)
     apply_documents(table, pending, _doc_order(pending))
     return table.read()

@@ -135,7 +135,8 @@ def read_header_csv(
             df.select(
                 "source_file",
                 "line_no",
-                *[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns],
+                # A column the file has is never null: an unquoted empty field is empty text too.
+                *[(F.coalesce(c, F.lit("")) if c in names else F.lit(None).cast("string")).alias(c) for c in columns],
             )
         )
     if not parts:

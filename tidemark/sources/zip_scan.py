@@ -106,6 +106,14 @@ def _read_member(archive: str, member: str, columns: Sequence[str], out_schema:
                 yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
+def refused_archives(spark: SparkSession, paths: Sequence[str] | str, glob: str = "*.zip") -> DataFrame:
+    """Archives that hold no trip CSV member, with the error of each: ``archive, error``."""
+    entries = list_archive_entries(spark, paths, glob)
+    usable = F.max(is_trip_member("member").cast("int"))
+    found = entries.groupBy("archive").agg(usable.alias("ok")).where("ok = 0")
+    return found.select("archive", F.lit("no trip CSV member").alias("error"))
+
+
 def read_trip_archives(
     spark: SparkSession,
     paths: Sequence[str] | str,
@@ -116,15 +124,12 @@ def read_trip_archives(
 
     Output: ``archive, member, line_no, *columns``.  Entries not ending in
     ``.csv`` (case-sensitive) or under ``__MACOSX/`` are ignored.  An archive
-    with no matching entry is an error naming the archive.
+    with no matching entry gives no rows; :func:`refused_archives` lists it.
     """
     entries = list_archive_entries(spark, paths, glob)
-    per_archive = entries.groupBy("archive").agg(F.max(is_trip_member("member").cast("int")).alias("ok"))
-    bad = [r["archive"] for r in per_archive.where(F.col("ok") == 0).collect()]
-    if bad:
-        raise ValueError(f"archive without trip CSV members: {', '.join(sorted(bad))}")
     members = entries.where(is_trip_member("member")).select("archive", "member")
-    n = max(1, spark.sparkContext.defaultParallelism)
+    # Several partitions per core, so that large members seldom share a task.
+    n = 4 * max(1, spark.sparkContext.defaultParallelism)
     schema = T.StructType(
         [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()), T.StructField("line_no", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in columns]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import is_trip_member
-from tidemark.operators.conform import trip_batch
+from tidemark.operators.conform import trip_batch, trip_line_failures
 from tidemark.operators.tables import MonthTable
 from tidemark.plans.quality import merge_and_purge
 
@@ -80,6 +80,9 @@ class TripStream:
         if trips.limit(1).count() == 0:
             _record_skip(spark, self.skipped, path, "no_csv_members", batch_id)
             return
+        if not trip_line_failures(trips).isEmpty():
+            _record_skip(spark, self.skipped, path, "malformed values", batch_id)
+            return
         batch = trip_batch(trips, loaded_at="landed_at")
         months = None if self._first_batch(spark) else []
         merge_and_purge(self.table, months=months, extra=batch, stage=f"{self.table.name}_stream_stage")
