@@ -35,6 +35,9 @@ ROWS_OUT = 1_000
 #: Latin-1 words, where these patterns split as the vocabulary's own rules do.
 _LATIN = re.compile("[!-~¡-ÿ]+")
 _PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[^\\W\\d_¹²³¼½¾]+|[\\d¹²³¼½¾]|(?:[^\\w]|_)+")
+#: Beyond Latin-1, and a full stop or comma after a word: both are pieces of their own.
+_WIDE = re.compile("[^\x00-ÿ]")
+_WORD_END = re.compile("(?<=[a-z])([.,])(?=[ \n])")
 
 
 def merge_pairs(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -125,6 +128,8 @@ class PairCoder:
 
     def _plain(self, text: str) -> bytes:
         words, out = self.words, []
+        if not _WIDE.search(text):  # fewer different words to encode
+            text = _WORD_END.sub(r" \1", text.lower())
         for word in text.replace("\n", " ").split(" "):
             ids = words.get(word)
             if ids is None:
