@@ -56,7 +56,7 @@ def ordered_words(line: Column, levels: Column) -> Column:
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
     """Necessary conditions on lengths and on the parity of word hashes; they lose no match."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    n, m = F.abs(f"{a}.n"), F.abs(f"{b}.n")
     differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     most = (n + m) * ((1 - threshold) / (1 + threshold)) + 1e-6
     return (n >= m * threshold - 1e-6) & (m >= n * threshold - 1e-6) & (differing <= most)
@@ -131,17 +131,15 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     removed = spark.read.parquet(f"{folder}/removed/step=1")
 
     # Both sides of the join are the same rows, so they are moved once.  A line removed above needs no
-    # earlier match any more: none comes before its ``until``.
-    until = F.when(F.col("gone"), F.lit(-(1 << 63))).otherwise(F.coalesce("doc_id", F.lit(0)))
+    # earlier match any more; its length turns negative, which leaves no room for one.
     marked = lines.join(removed.select("key", F.lit(True).alias("gone")), "key", "left")
-    postings = marked.select(
-        "key", "n", "parity", F.coalesce("doc_id", F.lit(0)).alias("at"), until.alias("until"), F.posexplode("rarest").alias("place", "word")
-    )
+    n = F.when(F.col("gone"), -F.col("n")).otherwise(F.col("n"))
+    postings = marked.select("key", n.alias("n"), "parity", F.col("doc_id").alias("at"), F.posexplode("rarest").alias("place", "word"))
     a, b = postings.alias("a"), postings.alias("b")
     # The shared words still possible from this place on must suffice.
-    room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    enough = room >= (F.col("a.n") + F.col("b.n")) * (threshold / (1 + threshold)) - 1e-6
-    maybe_earlier = (F.col("a.until") >= F.col("b.at")) & (F.col("a.key") != F.col("b.key"))
+    room = F.least(F.col("a.n") - F.col("a.place"), F.abs("b.n") - F.col("b.place"))
+    enough = room >= (F.abs("a.n") + F.abs("b.n")) * (threshold / (1 + threshold)) - 1e-6
+    maybe_earlier = (F.col("a.at") >= F.col("b.at")) & (F.col("a.key") != F.col("b.key"))
     same_word = F.col("a.word") == F.col("b.word")
     met = a.join(b, same_word & maybe_earlier & enough & _may_match("a", "b", threshold))
     pairs = met.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of a table of marks.
-MARK_BYTES = 1 << 20
+MARK_BYTES = 1 << 18
 
 
 def byte_table(rows: DataFrame, size: int) -> Column:
