@@ -1,61 +1 @@
-"""Column expressions: calendar arithmetic, casts and predicates."""
-
-from tidemark.functions.calendar import (
-    archive_month,
-    archive_name,
-    days_in_month,
-    lagged_month,
-    month_key,
-    month_key_from_text,
-    month_label,
-    month_range,
-    window_end,
-    window_hours,
-    window_start,
-)
-from tidemark.functions.casts import (
-    decimal_or_fail,
-    is_missing_text,
-    parse_decimal_text,
-    parse_hour_text,
-    parse_timestamp_text,
-    text_or_empty,
-    timestamp_or_fail,
-    to_float,
-    truncate_timestamp,
-)
-from tidemark.functions.predicates import (
-    is_missing,
-    is_null,
-    is_trip_member,
-    is_true,
-    member_reason,
-)
-
-__all__ = [
-    "archive_month",
-    "archive_name",
-    "days_in_month",
-    "decimal_or_fail",
-    "is_missing",
-    "is_missing_text",
-    "is_null",
-    "is_trip_member",
-    "is_true",
-    "lagged_month",
-    "member_reason",
-    "month_key",
-    "month_key_from_text",
-    "month_label",
-    "month_range",
-    "parse_decimal_text",
-    "parse_hour_text",
-    "parse_timestamp_text",
-    "text_or_empty",
-    "timestamp_or_fail",
-    "to_float",
-    "truncate_timestamp",
-    "window_end",
-    "window_hours",
-    "window_start",
-]
+"""Column expressions that the operators share."""

@@ -96,13 +96,6 @@ def decimal_or_fail(c: Column | str, name: str = "") -> Column:
     )
 
 
-def truncate_timestamp(c: Column | str, precision: str = "second") -> Column:
-    """Cut a TIMESTAMP_NTZ to whole seconds or milliseconds without a time zone."""
-    # Work on the wall-clock text so that no zone conversion can move the value.
-    text = F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.substring(text, 1, PRECISION_CHARS[precision]).cast("timestamp_ntz")
-
-
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a Python datetime or date, free of any time zone.
 
@@ -116,11 +109,6 @@ def ntz_literal(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def to_float(c: Column | str) -> Column:
-    """Narrow a weather reading to 32-bit float."""
-    return _col(c).cast("float")
-
-
 def parse_hour_text(c: Column | str) -> Column:
     """Weather time text ``yyyy-MM-dd'T'HH:mm`` as TIMESTAMP_NTZ."""
     return F.to_timestamp_ntz(_col(c), F.lit("yyyy-MM-dd'T'HH:mm"))

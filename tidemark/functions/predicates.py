@@ -43,9 +43,3 @@ def is_missing(c: Column | str) -> Column:
 def is_true(p: Column) -> Column:
     """A predicate that is false where ``p`` is null, for safe negation."""
     return F.coalesce(p, F.lit(False))
-
-
-# Quality rules of the stored trip table, in the order they are applied.
-RIDE_ID_MISSING = ("ride_id_missing", "ride_id")
-END_STATION_MISSING = ("end_station_missing", "end_station_id")
-PURGE_RULES = [RIDE_ID_MISSING, END_STATION_MISSING]
