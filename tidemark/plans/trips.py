@@ -26,7 +26,7 @@ from tidemark.operators.conform import (
 from tidemark.operators.counts import labelled_row_count, month_row_counts, rule_counts, trip_violation_rules
 from tidemark.operators.filters import month_filter, time_range_filter
 from tidemark.operators.versions import latest_version, pending_versions
-from tidemark.schemas import TRIP_COLUMNS, TRIP_STORED_SCHEMA, TRIPS
+from tidemark.schemas import TRIP_STORED_SCHEMA, TRIPS
 from tidemark.sources.tables import read_input
 
 
