@@ -115,12 +115,14 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
 
-    # Lines with equal word sets are one line from here on, at the first of their places.
-    first = every.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("at"), *(F.first(c).alias(c) for c in ("n", "parity", "rarest", "smallest"))
-    )
-    first.select("key", "at.doc_id", "at.line", "n", "parity", "rarest", "smallest").write.parquet(f"{folder}/first")
-    lines = spark.read.parquet(f"{folder}/first")
+    # Lines with equal word sets are one line from here on, at the first of their places.  Only what
+    # repeats is moved for it: most word sets occur once.
+    place = F.struct("doc_id", "line")
+    counted = every.groupBy("key").agg(F.min(place).alias("at"), F.count("*").alias("c"))
+    counted.where("c > 1").select("key", "at").write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
+    is_first = F.col("at").isNull() | (place == F.col("at"))
+    lines = every.join(copies, "key", "left").where(is_first).drop("at")
 
     by_hash = lines.select(F.col("smallest").alias("hash"), "doc_id", "line", "key", "n", "parity")
     earliest = by_hash.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "key", "n", "parity")).alias("e"), F.count("*").alias("c"))
@@ -132,7 +134,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     # Both sides of the join are the same rows, so they are moved once.  A line removed above needs no
     # earlier match any more; its length turns negative, which leaves no room for one.
-    marked = lines.join(removed.select("key", F.lit(True).alias("gone")), "key", "left")
+    known = copies.join(removed.select("key", F.lit(True).alias("gone")), "key", "full")
+    marked = every.join(known, "key", "left").where(is_first)
     n = F.when(F.col("gone"), -F.col("n")).otherwise(F.col("n"))
     postings = marked.select("key", n.alias("n"), "parity", F.col("doc_id").alias("at"), F.posexplode("rarest").alias("place", "word"))
     a, b = postings.alias("a"), postings.alias("b")
@@ -146,9 +149,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     _verified(docs, lines, pairs, threshold, f"{folder}/2").write.parquet(f"{folder}/removed/step=2")
 
     gone = spark.read.parquet(f"{folder}/removed").select("key", F.lit(True).alias("gone"))
-    firsts = lines.select("key", F.struct("doc_id", "line").alias("at")).join(gone, "key", "left")
-    repeated = F.col("gone").isNotNull() | (F.struct("doc_id", "line") != F.col("at"))
-    return every.select("key", "doc_id", "line").join(firsts, "key").where(repeated).select("doc_id", "line")
+    repeated = F.col("gone").isNotNull() | (place != F.col("at"))
+    return every.select("key", "doc_id", "line").join(copies.join(gone, "key", "full"), "key").where(repeated).select("doc_id", "line")
 
 
 def _smallest() -> Column:
