@@ -26,6 +26,8 @@ THRESHOLD = 0.8
 SPACES = r"[\x20\x09-\x0D]+"
 #: Words are counted in so many buckets, which bounds the table that every task gets (one byte each).
 BUCKET_BITS = 18
+#: Parities of 64 bits each (a power of two) on which candidates are compared before their words are moved.
+LANES = 4
 
 
 def _words(line: Column) -> Column:
@@ -76,14 +78,19 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: fl
     found = may_be_in(docs, places, "doc_id").join(per_doc, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("at").alias("at"))
     hashed = F.array_distinct(F.transform(_words(F.get("all", F.col("at.line"))), lambda w: F.xxhash64(w)))
     place = F.struct("doc_id", "at.line")
-    found.select(F.col("at.key").alias("key"), place.alias("place"), hashed.alias("words")).write.parquet(f"{folder}/words")
+    hashes = found.select(F.col("at.key").alias("key"), place.alias("place"), hashed.alias("words"))
+    hashes.select("*", F.size("words").alias("n"), _lanes().alias("lanes")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
-    both = pairs.join(words.selectExpr("key AS later", "words AS a", "place AS place_a"), "later").join(
-        words.selectExpr("key AS earlier", "words AS b", "place AS place_b"), "earlier"
-    )
+    # One parity per line says little about long lines; a longer one spares moving most of their words.
+    marks = words.select("key", F.struct("place", "n", "lanes").alias("m"))
+    close = pairs.join(marks.selectExpr("key AS later", "m AS a"), "later").join(marks.selectExpr("key AS earlier", "m AS b"), "earlier")
+    differing = sum((F.bit_count(F.col("a.lanes")[i].bitwiseXOR(F.col("b.lanes")[i])) for i in range(LANES)), F.lit(0))
+    most = (F.col("a.n") + F.col("b.n")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    close = close.where((F.col("b.place") < F.col("a.place")) & (differing <= most)).select("later", "earlier")
+
+    both = close.join(words.selectExpr("key AS later", "words AS a"), "later").join(words.selectExpr("key AS earlier", "words AS b"), "earlier")
     shared = F.size(F.array_intersect("a", "b"))
-    both = both.where(F.col("place_b") < F.col("place_a"))
     return both.where(shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9).select(
         F.col("later").alias("key")
     ).distinct()
@@ -158,6 +165,16 @@ def _smallest() -> Column:
     return F.array_min(F.transform("words", lambda w: w.bitwiseAND(F.lit((1 << 56) - 1))))
 
 
+def _lanes() -> Column:
+    """Parity of the hashes in ``words``, in several lanes of 64 bits."""
+
+    def parity(lane: int) -> Column:
+        own = F.filter("words", lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(LANES - 1)) == lane)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_power(w)))
+
+    return F.array(*map(parity, range(LANES)))
+
+
 def _power(word: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
 
