@@ -102,6 +102,22 @@ def test_unchanging_slots_are_left_out(spark):
     assert got == {i: f"Text {i}" for i in range(40)} | {100: "", 101: "Same on all pages"}
 
 
+@pytest.mark.parametrize("page, text", [
+    # Nearly all pages are copies of two.
+    ("<article><p>Story {copy}</p></article>", "Story {copy}"),
+    ("<div class='x'>Same on all pages</div><div class='y'>Story {copy}</div>", "Same on all pages\nStory {copy}"),
+    # Headings and cells come from a small set.
+    ("<article><h2>Ingredients</h2><p>Dish {i}</p></article>", "Ingredients\nDish {i}"),
+    ("<body><div class='y'><h2>Ingredients</h2><p>Dish {i}</p></div><div class='x'>Same</div>", "Ingredients\nDish {i}"),
+])
+def test_repeated_text_of_articles_stays(spark, page, text):
+    ids = [{"i": i, "copy": i if i < 4 else i % 2} for i in range(60)]
+    rows = [(x["i"], "http://h.example/a", page.format(**x)) for x in ids]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_extract.extract_text(pages).collect()}
+    assert got == {x["i"]: text.format(**x) for x in ids}
+
+
 @pytest.mark.parametrize("text, licenses", [
     ("Words.\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),

@@ -5,8 +5,9 @@ ids.  Tokens of a host that occur equally often on the same pages have the same
 occurrence vector and form a class.  A class is valid if its elements, or the
 elements around them, nest in one another; valid classes make up the template.
 The places left between template elements are slots.  A slot is furniture if its
-element says so (menus, adverts, comments ...) or if its text hardly changes from
-page to page; the text of the remaining slots is the page's main text.
+element says so (menus, adverts, comments ...) or if it lies outside the article
+and its text hardly changes from page to page; the text of the remaining slots is
+the page's main text.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ FURNITURE_WORDS = frozenset(
     "complementary".split()
 )
 MAIN_TAGS = frozenset(("article", "main"))
-#: A slot with this share of distinct texts or less, over at least so many pages, is furniture.
+_PAGE = re.compile(r"(?:html|body)\b")
+#: A slot with this share of distinct texts or less, over at least so many different pages, is furniture.
 FIXED_SHARE, FIXED_PAGES = 0.1, 20
 
 
@@ -95,8 +97,16 @@ def walk(page: str) -> Iterator[tuple[str, bool, bool, bool, str]]:
 
 
 def main_text(page: str, fixed: frozenset[str] | set[str] = frozenset()) -> str:
-    """The article's blocks, one per line; ``fixed`` has the slots known as furniture of the host."""
+    """The article's blocks, one per line; ``fixed`` has the slots known as furniture of the host.
+
+    A fixed slot stays if an element around it, other than the body, has changing text of its own:
+    it is then a heading or label of that text.
+    """
     pieces = [x for x in walk(page) if x[3] or not x[1]]
+    if fixed:
+        changing = {path for path, furniture, _, _, text in pieces if not furniture and path not in fixed and text.strip()}
+        around = tuple(f"{path}>" for path in changing if path and not _PAGE.match(path.rsplit(">", 1)[1]))
+        fixed = {path for path in fixed if not path.startswith(around)}
     has_article = any(article and not furniture and text.strip() for _, furniture, article, _, text in pieces)
     blocks: list[list[str]] = [[]]
     for path, furniture, article, new_block, text in pieces:
@@ -113,26 +123,35 @@ def _host():
 
 
 def slots(pages: DataFrame) -> DataFrame:
-    """One row per page and element path with text: host, path, pieces of text, and a hash of it all."""
+    """One row per page and element path with text outside the article.
+
+    Has the host, the path, its pieces of text, a hash of them, and a hash of the whole page's text,
+    by which copies of a page are known.
+    """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for page_id, host, page in zip(batch["page_id"], batch["host"], batch["html"]):
                 found: dict[str, list] = {}
-                for path, furniture, _, _, text in walk(page.as_py() or ""):
-                    if not furniture and not text.isspace():
+                whole = xxhash.xxh3_64()
+                for path, furniture, article, _, text in walk(page.as_py() or ""):
+                    if furniture or text.isspace():
+                        continue
+                    whole.update(text.strip())
+                    if not article:
                         seen = found.setdefault(path, [0, xxhash.xxh3_64()])
                         seen[0] += 1
                         seen[1].update(text.strip())
-                rows += [(page_id.as_py(), host.as_py(), path, n, h.intdigest() >> 1) for path, (n, h) in found.items()]
+                copy = whole.intdigest() >> 1
+                rows += [(page_id.as_py(), host.as_py(), path, n, h.intdigest() >> 1, copy) for path, (n, h) in found.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    names = ["page_id", "host", "path", "n", "text"]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+    names = ["page_id", "host", "path", "n", "text", "whole"]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
     rows = pages.select(F.col("page_id").cast("long"), _host().alias("host"), "html")
-    return rows.mapInArrow(tokens, "page_id long, host string, path string, n long, text long")
+    return rows.mapInArrow(tokens, "page_id long, host string, path string, n long, text long, whole long")
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -140,11 +159,12 @@ def templates(pages: DataFrame) -> DataFrame:
 
     The occurrence vector of a path is kept as the exclusive or of a hash of each page and count,
     so equal vectors meet in one class without a vector being held anywhere.  Classes of paths that
-    few pages have, or whose text changes, are no furniture.  Hosts without any are left out.
+    few pages have, or whose text changes, are no furniture; copies of a page count as one.  Hosts
+    without any are left out.
     """
     paths = slots(pages).groupBy("host", "path").agg(
         F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"),
-        F.count("*").alias("pages"),
+        F.approx_count_distinct("whole").alias("pages"),
         F.approx_count_distinct("text").alias("texts"),
     )
     classes = paths.groupBy("host", "vector").agg(
