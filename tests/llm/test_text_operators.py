@@ -94,6 +94,19 @@ def test_main_text_is_the_article():
     assert html_extract.main_text("<body><p>no article</p><nav>x</nav>") == "no article"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><nav>Menu</nav><p>The text</p></body>",
+    "<body class='sidebar'><nav>Menu</nav><p>The text</p></body>",
+    "<article class='post comments-open'><p>The text</p></article><footer>foot</footer>",
+    "<form id='all'><nav>A long menu of many words</nav><div class='notice'><p>The text</p></div><div class='ad'>Buy</div></form>",
+    "<form><div class='menu'>Menu</div><article>The text</article><div class='comments'><article>Me too, me too</article></div></form>",
+    "<div class='search'><main>The text</main><div class='sidebar'>A long list of other pages</div></div>",
+    "<div>The text</div><section class='comments'><article>Me too</article></section>",
+])
+def test_marks_around_the_text_do_not_empty_the_page(page):
+    assert html_extract.main_text(page) == "The text"
+
+
 def test_unchanging_slots_are_left_out(spark):
     rows = [(i, "http://h.example/a", f"<div class='x'>Same on all pages</div><div class='y'>Text {i}</div>") for i in range(40)]
     rows += [(100, None, None), (101, "http://other.example/", "<div class='x'>Same on all pages</div>")]

@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -38,14 +39,18 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 _NOT_TRACKED = frozenset("p hr br img input meta link source wbr area base col embed track param".split())
-#: Elements, and words in classes, ids and roles, that mark furniture.
+#: Elements, and whole classes, ids and roles, that mark furniture.
 FURNITURE_TAGS = frozenset("nav footer aside form head menu dialog button".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsored promo sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs footer masthead cookie cookies consent notice notices alert popup modal newsletter subscribe signup "
     "login search share social related recommended comment comments reply replies disqus toolbar widget contentinfo "
-    "complementary".split()
+    "complementary ad-container ad-slot ad-banner site-footer page-footer site-nav main-nav nav-menu main-menu nav-links "
+    "cookie-notice cookie-banner cookie-consent comment-list comment-form comments-area comments-section share-buttons "
+    "social-share social-links related-posts related-articles newsletter-signup search-form login-form widget-area".split()
 )
+#: Of these, the ones that are furniture however much text they hold.
+_NEVER_TEXT = FURNITURE_TAGS - {"form"} | {"header"}
 MAIN_TAGS = frozenset(("article", "main"))
 _PAGE = re.compile(r"(?:html|body)\b")
 #: A slot with this share of distinct texts or less, over at least so many different pages, is furniture.
@@ -54,12 +59,58 @@ FIXED_SHARE, FIXED_PAGES = 0.1, 20
 
 def _sign(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name with class and id, and whether it is marked as furniture."""
-    marks = []
+    marks, names = [], []
     if "=" in attributes:
         for kind, *values in _ATTRIBUTE.findall(attributes):
-            marks.append(("#" if kind.lower() == "id" else ".") + re.sub(r"\d+", "0", "".join(values).lower()))
-    words = re.split(r"[^a-z]+", " ".join(marks)) if marks else []
-    return tag + "".join(sorted(marks)), tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+            value = "".join(values).lower()
+            marks.append(("#" if kind.lower() == "id" else ".") + re.sub(r"\d+", "0", value))
+            names += [re.sub(r"[\d_-]+", "-", name).strip("-") for name in value.split()]
+    return tag + "".join(sorted(marks)), tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
+
+
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    path: str
+    around: int
+    marked: bool
+    article: bool
+    #: Characters of text inside, without those in marked elements further in.
+    size: int = 0
+
+
+def _unmark_wrappers(elements: list[_Element]) -> None:
+    """Take the mark of furniture from elements that hold the article or most of the page's text."""
+    if not any(x.marked for x in elements):
+        return
+    marks, menu, held = [0] * len(elements), [False] * len(elements), [x.size for x in elements]
+    for i, x in enumerate(elements[1:], 1):
+        marks[i] = marks[x.around] + x.marked
+        menu[i] = menu[x.around] or x.tag in _NEVER_TEXT
+    whole = sum(x.size for x, out in zip(elements, menu) if not out)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].around] += held[i]
+
+    def chain(i: int) -> Iterator[int]:
+        while i:
+            yield i
+            i = elements[i].around
+
+    # Comments and teasers can be articles too: the article has the fewest marks around it, then the most text.
+    articles = [i for i, x in enumerate(elements) if x.tag == "article" and held[i]]
+    article = min(articles, key=lambda i: (marks[i], -held[i]), default=0)
+    around = set(chain(article))
+    for main in (i for i, x in enumerate(elements) if x.tag == "main" and held[i]):
+        for i in chain(main):
+            elements[i].marked = False
+    for i in range(len(elements) - 1, 0, -1):  # from the inside out
+        x = elements[i]
+        if x.marked and x.tag not in _NEVER_TEXT and 2 * x.size > whole:
+            x.marked = article > 0 and i not in around and marks[i] > marks[article]
+        elements[x.around].size += 0 if x.marked else x.size
+    if elements[article].size > elements[0].size:  # else the text is elsewhere
+        for i in around:
+            elements[i].marked = False
 
 
 def walk(page: str) -> Iterator[tuple[str, bool, bool, bool, str]]:
@@ -67,33 +118,46 @@ def walk(page: str) -> Iterator[tuple[str, bool, bool, bool, str]]:
 
     Elements left open end with the element around them.  A page cut short ends them all.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    elements = [_Element("", "", 0, False, False)]
+    pieces: list[tuple[int, bool, str]] = []
+    stack = [0]
     new_block, at = True, 0
     for match in _MARKUP.finditer(page):
         if match.start() > at:
-            yield stack[-1][1], stack[-1][2], stack[-1][3], new_block, page[at : match.start()]
+            text = page[at : match.start()]
+            pieces.append((stack[-1], new_block, text))
+            elements[stack[-1]].size += len(text.strip())
             new_block = False
         at = match.end()
         tag = (match[3] or "").lower()
         if tag in BLOCKS:
             new_block = True
         elif tag == "br" or tag in ("td", "th"):
-            yield stack[-1][1], stack[-1][2], stack[-1][3], new_block, " "
+            pieces.append((stack[-1], new_block, " "))
             new_block = False
         if not tag or tag in _NOT_TRACKED or tag not in BLOCKS and not match[4].strip() and tag not in FURNITURE_TAGS | MAIN_TAGS:
             continue
         if match[2]:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
+                if elements[stack[i]].tag == tag:
                     del stack[i:]
                     break
         elif not match[4].endswith("/"):
-            name, furniture = _sign(tag, match[4])
-            _, path, inside, article = stack[-1]
-            furniture = furniture or tag == "header" and not article
-            stack.append((tag, f"{path}>{name}", inside or furniture, article or tag in MAIN_TAGS))
+            name, marked = _sign(tag, match[4])
+            outer = elements[stack[-1]]
+            marked = (marked or tag == "header" and not outer.article) and tag not in ("html", "body")
+            elements.append(_Element(tag, f"{outer.path}>{name}", stack[-1], marked, outer.article or tag in MAIN_TAGS))
+            stack.append(len(elements) - 1)
     if at < len(page):
-        yield stack[-1][1], stack[-1][2], stack[-1][3], new_block, page[at:]
+        pieces.append((stack[-1], new_block, page[at:]))
+        elements[stack[-1]].size += len(page[at:].strip())
+
+    _unmark_wrappers(elements)
+    furniture = [False] * len(elements)
+    for i, x in enumerate(elements[1:], 1):
+        furniture[i] = furniture[x.around] or x.marked
+    for i, starts, text in pieces:
+        yield elements[i].path, furniture[i], elements[i].article, starts, text
 
 
 def main_text(page: str, fixed: frozenset[str] | set[str] = frozenset()) -> str:
