@@ -131,6 +131,14 @@ def test_repeated_text_of_articles_stays(spark, page, text):
     assert got == {x["i"]: text.format(**x) for x in ids}
 
 
+GRANT = """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it
+ * without restriction, subject to the following conditions:
+ *
+ * The above copyright notice and this permission notice shall be included in all copies of the Software.
+ */"""
+
+
 @pytest.mark.parametrize("text, licenses", [
     ("Words.\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
@@ -138,6 +146,15 @@ def test_repeated_text_of_articles_stays(spark, page, text):
     ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT OR Apache-2.0"]),
     ("Redistributions of source code must retain the above copyright notice. Redistributions in binary form must reproduce "
      "the above copyright notice.", ["BSD-2-Clause"]),
+    ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("Licensed under the terms of the MIT License.", ["MIT"]),
+    ("Licensed under the GNU General Public License, version 2, or the MIT License, or any later version.", ["GPL-2.0-only", "MIT"]),
+    ("GNU General Public License as published by the FSF; either version 2 of the License, or any later version.", ["GPL-2.0-or-later"]),
+    ("# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: (ISC OR Apache-2.0)\n# CC BY 4.0", ["MIT", "(ISC OR Apache-2.0)", "CC-BY-4.0"]),
+    (GRANT, ["MIT"]),
+    (GRANT.replace("\n *", ""), ["MIT"]),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+     "License. Software distributed under the License is distributed on an \"AS IS\" BASIS.", ["Apache-2.0"]),
     ("A driving licence is needed. No more.", []),
     ("", []),
 ])

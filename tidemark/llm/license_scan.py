@@ -1,6 +1,7 @@
 """Licence detection by sentences and ordered rules.
 
-Sentences are normalised and mapped to identifiers of known licence sentences.
+Sentences are normalised and mapped to identifiers of the known licence sentences
+in them; comments and reflowed texts can have several between two full stops.
 The identifiers of a text, in order, are then matched against licence rules, the
 most specific first.  A rule names the sentences that must follow one another;
 sentences it does not know may stand between them.
@@ -17,17 +18,19 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_input
 
-#: Identifier and pattern of each known sentence, after normalising.  A group is the version.
+#: Words up to the name of another licence.
+_ON = r"(?:(?!\b(?:public|mit|apache|bsd|isc) license\b).)*?"
+#: Identifier and pattern of each known sentence, after normalising, the most specific first.  A group is the version.
 SENTENCES = (
-    ("spdx", r"spdx license identifier (.+)"),
+    ("spdx", r"spdx license identifier (_|.+)"),
     ("apache", r"\bapache license,? version (\d(?:\.\d)?)"),
     ("apache-compliance", r"you may not use this file except in compliance with the license"),
-    ("gpl-later", r"gnu general public license .*?(?:version )?(\d(?:\.\d)?).* any later version"),
-    ("lgpl", r"gnu lesser general public license,? (?:as published .*?)?version (\d(?:\.\d)?)"),
-    ("agpl", r"gnu affero general public license,? (?:as published .*?)?version (\d(?:\.\d)?)"),
-    ("gpl", r"gnu general public license,? (?:as published .*?)?version (\d(?:\.\d)?)"),
+    ("gpl-later", rf"gnu general public license {_ON}(?:version )?(\d(?:\.\d)?){_ON} any later version"),
+    ("lgpl", rf"gnu lesser general public license,? (?:as published {_ON})?version (\d(?:\.\d)?)"),
+    ("agpl", rf"gnu affero general public license,? (?:as published {_ON})?version (\d(?:\.\d)?)"),
+    ("gpl", rf"gnu general public license,? (?:as published {_ON})?version (\d(?:\.\d)?)"),
     ("mpl", r"mozilla public license,? (?:version|v) ?(\d(?:\.\d)?)"),
-    ("cc0", r"\bcc0\b|dedicated .* to the public domain"),
+    ("cc0", r"\bcc0\b|dedicated .*? to the public domain"),
     ("cc", r"\bcc (by(?: nc)?(?: sa| nd)? \d\.\d)"),
     ("mit-name", r"\bmit license\b"),
     ("permission-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -35,9 +38,10 @@ SENTENCES = (
     ("isc-grant", r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd-source", r"redistributions of source code must retain the above copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsd-endorse", r"neither the name of .* may be used to endorse or promote products"),
+    ("bsd-endorse", r"neither the name of .*? may be used to endorse or promote products"),
     ("bsd-name", r"\b([23]) clause bsd license"),
-    ("unknown", r"\b(?:licensed|released|distributed) under\b.*\b(?:license|licence|terms)\b"),
+    ("apache-basis", r"distributed under the license is distributed on an as is basis"),
+    ("unknown", r"\b(?:licensed|released|distributed) under\b(?:.*?\b(?:license|licence)\b|.*?\bterms\b)"),
 )
 #: Licence and the sentences that show it, most specific first; ``{}`` is the version found.
 RULES = (
@@ -63,26 +67,33 @@ RULES = (
 #: A text with none of these words has no known sentence.
 _HINTS = ("licen", "permission", "redistribution", "endorse", "public domain", "cc0", "cc by", "cc-by")
 _SENTENCE = re.compile(r"[^\s].*?(?:[.!?](?=\s)|\n\s*\n|$)", re.S)
-_SPDX = re.compile(r"SPDX-License-Identifier:\s*([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+)*)", re.I)
+_SPDX = re.compile(r"SPDX-License-Identifier:\s*(\(*[\w.+-]+\)*(?: (?:OR|AND|WITH) \(*[\w.+-]+\)*)*)", re.I)
 _NOISE = re.compile(r"(?<!\d)\.|\.(?!\d)|[^\w.,]+|,")
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 
 
 def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
-    """Identifier, version, start and end of every known licence sentence of a text, in order."""
+    """Identifier and version of every known licence sentence of a text, in order, and where its sentence starts and ends.
+
+    Where two overlap, the more specific one counts.
+    """
     folded = text.lower()
     if not any(hint in folded for hint in _HINTS):
         return []
     found = []
     for match in _SENTENCE.finditer(text):
-        sentence = " ".join(_NOISE.sub(" ", match[0].lower()).split())
+        written = iter(_SPDX.findall(match[0]))
+        plain = _SPDX.sub(" spdx license identifier _ ", match[0])
+        sentence = " ".join(_NOISE.sub(" ", plain.lower()).split())
+        hits: list[tuple[int, int, str, str]] = []
         for name, pattern in _KNOWN:
-            if hit := pattern.search(sentence):
+            for hit in pattern.finditer(sentence):
                 version = (hit[1] or "") if pattern.groups else ""
-                if name == "spdx" and (written := _SPDX.search(match[0])):
-                    version = written[1]
-                found.append((name, version, match.start(), match.end()))
-                break
+                if name == "spdx" and version == "_":
+                    version = next(written, version)
+                if all(hit.end() <= start or end <= hit.start() for start, end, _, _ in hits):
+                    hits.append((*hit.span(), name, version))
+        found += [(name, version, match.start(), match.end()) for _, _, name, version in sorted(hits)]
     return found
 
 
