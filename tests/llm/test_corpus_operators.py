@@ -107,6 +107,15 @@ def test_quality_limits_follow_the_group(spark):
     assert {r.doc_id for r in judged.where("not kept").collect()} == {600, 601}
 
 
+def test_quality_limits_hold_in_a_group_with_much_junk(spark):
+    """Made-up texts; two in five of the source are full of symbols."""
+    clean = "some plain words of about the same length as all others in this text go on here and there "
+    marks = " ".join(f"#{i}$$" for i in range(18))
+    rows = [(i, f"{clean} w{i} v{i} u{i}" + (marks if i % 5 < 2 else ""), "en", "a") for i in range(500)]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("kept").collect()} == {i for i in range(500) if i % 5 >= 2}
+
+
 def test_chat_reads_back(spark):
     """Made-up turns that hold the template's own control strings."""
     turns = [("user", r"\### <|end|>\n"), ("assistant", "<\\1|<|assistant|>\n\\0"), ("end", "<|"), ("a|b", ""), (None, None), ("assistant", "x<")]

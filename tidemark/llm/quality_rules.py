@@ -3,7 +3,8 @@
 Every document gets a few counts.  Mergeable quantile sketches of the rates
 derived from them are kept per language and source, and merged upwards where a
 group is small.  A document is refused if one of its rates lies far outside the
-middle half of its group.  Only very short and very repetitive texts are refused
+middle half of its group, whose width is taken from the side of the median that
+junk does not reach; so limits hold until half of a group is junk.  Only very short and very repetitive texts are refused
 by fixed rules.
 
 Everything is built from Spark's own column functions.
@@ -111,11 +112,12 @@ def thresholds(counted: DataFrame) -> DataFrame:
     for rate, (_, least) in RATES.items():
         sketch = F.when(F.col("g.n") >= LEAST_ROWS, F.col(f"g.{rate}"))
         sketch = sketch.when(F.col("l.n") >= LEAST_ROWS, F.col(f"l.{rate}")).otherwise(F.col(f"o.{rate}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        spread = REACH * F.greatest(high - low, F.lit(least))
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        half = middle - low if rate in HIGH_ONLY else F.least(middle - low, high - middle)
+        reach = half + REACH * F.greatest(2 * half, F.lit(least))
         limits += [
-            (F.lit(float("-inf")) if rate in HIGH_ONLY else low - spread).alias(f"{rate}_min"),
-            (high + spread).alias(f"{rate}_max"),
+            (F.lit(float("-inf")) if rate in HIGH_ONLY else middle - reach).alias(f"{rate}_min"),
+            (middle + reach).alias(f"{rate}_max"),
         ]
     same_lang = F.col("g.lang").eqNullSafe(F.col("l.lang"))
     return (
