@@ -128,6 +128,23 @@ def test_chat_reads_back(spark):
     assert (digest.loss_chars, digest.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
+def test_nested_fields_keep_the_layout(spark):
+    """Made-up records whose turns or fields hold further objects and lists."""
+    records = [
+        '{"messages": [{"role": "human", "content": "q", "tool_calls": [{"text": {"a": [1]}}]}, {"role": "gpt", "content": "a"}]}',
+        '{"prompt": "q", "completion": "a", "meta": {"input": "x", "l": [{"answer": 1}]}}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(records)), "i int, record string")
+    got = [r.turns and [tuple(t) for t in r.turns] for r in chat_format.canonical_turns(rows).orderBy("i").collect()]
+    assert got == [[("user", "q"), ("assistant", "a")]] * 2
+
+
+def test_digests_use_the_names_of_roles(spark):
+    """Made-up turns under another layout's role names."""
+    rows = spark.createDataFrame([(1, 0, "human", "q"), (1, 1, "gpt", "answer")], "conv_id long, turn int, role string, text string")
+    assert [r.loss_chars for r in chat_format.chat_digests(rows).collect()] == [6]
+
+
 def test_layouts_are_told_apart(spark):
     """Made-up records in five layouts, and three that have none."""
     records = [

@@ -66,16 +66,18 @@ def fingerprint(paths: Column) -> Column:
 def json_paths(record: Column) -> Column:
     """Paths of the known fields of a JSON record, a variant: ``field`` or ``list[].field``.
 
-    Fields that no layout uses are left out, so records with further fields keep their layout.
+    Fields that no layout uses are left out, and so is what lies inside a field, so records with
+    further or nested fields keep their layout.
     """
-    known = "|".join(_KNOWN_FIELDS)
-    schema = F.schema_of_variant(record)
-    lists = "|".join(x.turns for x in LAYOUTS if x.turns)
-    nested = F.regexp_extract(schema, rf"\b({lists}): ARRAY<OBJECT<([^<>]*)>>", 2)
-    owner = F.regexp_extract(schema, rf"\b({lists}): ARRAY<OBJECT<([^<>]*)>>", 1)
-    inner = F.transform(F.regexp_extract_all(nested, F.lit(rf"\b({known}): "), 1), lambda f: F.concat(owner, F.lit("[]."), f))
-    flat = F.regexp_extract_all(F.regexp_replace(schema, r"ARRAY<OBJECT<[^<>]*>>", ""), F.lit(rf"\b({known}): [A-Z]"), 1)
-    return F.when(owner != "", inner).otherwise(flat)
+    flat = F.map_keys(F.try_variant_get(record, "$", "map<string,variant>"))
+    paths = F.filter(flat, lambda name: name.isin(_KNOWN_FIELDS))
+    for owner in (x.turns for x in LAYOUTS if x.turns):
+        turns = F.try_variant_get(record, f"$.{owner}", "array<map<string,variant>>")
+        names = F.array_distinct(F.flatten(F.transform(turns, lambda t: F.map_keys(t))))
+        inner = F.filter(names, lambda name: name.isin(_KNOWN_FIELDS))
+        prefix = F.lit(f"{owner}[].")
+        paths = F.when(F.size(inner) > 0, F.transform(inner, lambda name: F.concat(prefix, name))).otherwise(paths)
+    return paths
 
 
 def _canonical_role(role: Column) -> Column:
@@ -194,9 +196,16 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(parts, turn)
 
 
+def _by_layout(gathered: DataFrame) -> DataFrame:
+    """Read gathered turns as records of their layout; those too large for a variant are taken as they are."""
+    records = gathered.select("conv_id", F.to_json(F.struct("turns")).alias("record"), F.col("turns").alias("_own"))
+    own = F.transform("_own", lambda t: F.struct(_canonical_role(t["role"]).alias("role"), t["text"].alias("text")))
+    return canonical_turns(records).select("conv_id", F.coalesce("turns", own).alias("turns"))
+
+
 def chat_digests(rows: DataFrame) -> DataFrame:
     """Format all conversations and describe what reads back from the formatted text."""
-    formatted = format_chat(gather_turns(rows)).select("conv_id", "segments", formatted_text().alias("formatted"))
+    formatted = format_chat(_by_layout(gather_turns(rows))).select("conv_id", "segments", formatted_text().alias("formatted"))
     loss = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
     read = formatted.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), loss.alias("loss"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
