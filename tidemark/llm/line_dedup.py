@@ -26,7 +26,8 @@ THRESHOLD = 0.8
 SPACES = r"[\x20\x09-\x0D]+"
 #: Words are counted in so many buckets, which bounds the table that every task gets (one byte each).
 BUCKET_BITS = 18
-#: Parities of 64 bits each (a power of two) on which candidates are compared before their words are moved.
+#: One parity of 64 bits says little about lines with so many words or more, which get several (a power of two).
+LONG_LINE = 48
 LANES = 4
 
 
@@ -42,7 +43,7 @@ def word_levels(docs: DataFrame) -> Column:
     """How common words are, by bucket of their hash, as the logarithm of the bucket's count."""
     words = docs.select(F.explode(F.split("text", SPACES)).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("slot")).count()
-    return byte_table(counts.select("slot", (1 + F.log2("count")).cast("int").alias("value")), 1 << BUCKET_BITS)
+    return F.lit(byte_table(counts.select("slot", (1 + F.log2("count")).cast("int").alias("value")), 1 << BUCKET_BITS))
 
 
 def ordered_words(line: Column, levels: Column) -> Column:
@@ -57,11 +58,13 @@ def ordered_words(line: Column, levels: Column) -> Column:
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
-    """Necessary conditions on lengths and on the parity of word hashes; they lose no match."""
+    """Necessary conditions on lengths and on the parities of word hashes; they lose no match."""
     n, m = F.abs(f"{a}.n"), F.abs(f"{b}.n")
-    differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     most = (n + m) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    return (n >= m * threshold - 1e-6) & (m >= n * threshold - 1e-6) & (differing <= most)
+    differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    lanes = (F.bit_count(F.get(f"{a}.lanes", F.lit(i)).bitwiseXOR(F.get(f"{b}.lanes", F.lit(i)))) for i in range(LANES))
+    in_lanes = F.coalesce(sum(lanes, F.lit(0)) <= most, F.lit(True))
+    return (n >= m * threshold - 1e-6) & (m >= n * threshold - 1e-6) & (differing <= most) & in_lanes
 
 
 def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: float, folder: str) -> DataFrame:
@@ -79,17 +82,11 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: fl
     hashed = F.array_distinct(F.transform(_words(F.get("all", F.col("at.line"))), lambda w: F.xxhash64(w)))
     place = F.struct("doc_id", "at.line")
     hashes = found.select(F.col("at.key").alias("key"), place.alias("place"), hashed.alias("words"))
-    hashes.select("*", F.size("words").alias("n"), _lanes().alias("lanes")).write.parquet(f"{folder}/words")
+    hashes.select("key", "place", "words").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
-    # One parity per line says little about long lines; a longer one spares moving most of their words.
-    marks = words.select("key", F.struct("place", "n", "lanes").alias("m"))
-    close = pairs.join(marks.selectExpr("key AS later", "m AS a"), "later").join(marks.selectExpr("key AS earlier", "m AS b"), "earlier")
-    differing = sum((F.bit_count(F.col("a.lanes")[i].bitwiseXOR(F.col("b.lanes")[i])) for i in range(LANES)), F.lit(0))
-    most = (F.col("a.n") + F.col("b.n")) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    close = close.where((F.col("b.place") < F.col("a.place")) & (differing <= most)).select("later", "earlier")
-
-    both = close.join(words.selectExpr("key AS later", "words AS a"), "later").join(words.selectExpr("key AS earlier", "words AS b"), "earlier")
+    both = pairs.join(words.selectExpr("key AS later", "place AS p", "words AS a"), "later")
+    both = both.join(words.selectExpr("key AS earlier", "place AS q", "words AS b"), "earlier").where("q < p")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9).select(
         F.col("later").alias("key")
@@ -117,6 +114,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.xxhash64("words").alias("key"),
         n.alias("n"),
         F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_power(w))).alias("parity"),
+        F.when(n >= LONG_LINE, _lanes()).alias("lanes"),
         F.transform(F.slice("words", F.lit(1), prefix), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("rarest"),
         _smallest().alias("smallest"),
     ).write.parquet(f"{folder}/all")
@@ -131,9 +129,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     is_first = F.col("at").isNull() | (place == F.col("at"))
     lines = every.join(copies, "key", "left").where(is_first).drop("at")
 
-    by_hash = lines.select(F.col("smallest").alias("hash"), "doc_id", "line", "key", "n", "parity")
-    earliest = by_hash.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "key", "n", "parity")).alias("e"), F.count("*").alias("c"))
-    led = earliest.where("c > 1").select("hash", "e.key", "e.n", "e.parity")
+    by_hash = lines.select(F.col("smallest").alias("hash"), "doc_id", "line", "key", "n", "parity", "lanes")
+    earliest = by_hash.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "key", "n", "parity", "lanes")).alias("e"), F.count("*").alias("c"))
+    led = earliest.where("c > 1").select("hash", "e.key", "e.n", "e.parity", "e.lanes")
     near = by_hash.alias("a").join(led.alias("b"), "hash").where((F.col("a.key") != F.col("b.key")) & _may_match("a", "b", threshold))
     pairs = near.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
     _verified(docs, lines, pairs, threshold, f"{folder}/1").write.parquet(f"{folder}/removed/step=1")
@@ -144,7 +142,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     known = copies.join(removed.select("key", F.lit(True).alias("gone")), "key", "full")
     marked = every.join(known, "key", "left").where(is_first)
     n = F.when(F.col("gone"), -F.col("n")).otherwise(F.col("n"))
-    postings = marked.select("key", n.alias("n"), "parity", F.col("doc_id").alias("at"), F.posexplode("rarest").alias("place", "word"))
+    postings = marked.select("key", n.alias("n"), "parity", "lanes", F.col("doc_id").alias("at"), F.posexplode("rarest").alias("place", "word"))
     a, b = postings.alias("a"), postings.alias("b")
     # The shared words still possible from this place on must suffice.
     room = F.least(F.col("a.n") - F.col("a.place"), F.abs("b.n") - F.col("b.place"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +10,15 @@ from pyspark.sql import functions as F
 MARK_BYTES = 1 << 18
 
 
-def byte_table(rows: DataFrame, size: int) -> Column:
-    """``slot, value`` rows (values 1 to 127, one per slot) as one constant of ``size`` bytes.
+def byte_table(rows: DataFrame, size: int) -> bytes:
+    """``slot, value`` rows (values 1 to 127, one per slot) as a table of ``size`` bytes.
 
     This is all that reaches the driver: at most one row per slot, however large the corpus.
     """
     found = rows.select(F.col("slot").cast("int"), F.col("value").cast("int")).toArrow()
-    table = bytearray(size)
-    for slot, value in zip(found["slot"].to_pylist(), found["value"].to_pylist()):
-        table[slot] = value
-    return F.lit(bytes(table))
+    table = np.zeros(size, np.uint8)
+    table[found["slot"].to_numpy()] = found["value"].to_numpy()
+    return table.tobytes()
 
 
 def look_up(table: Column, slot: Column) -> Column:
@@ -33,4 +33,6 @@ def may_be_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     slot = F.pmod(F.xxhash64(key), F.lit(MARK_BYTES)).cast("int")
     marks = byte_table(wanted.select(slot.alias("slot"), F.lit(1).alias("value")).distinct(), MARK_BYTES)
-    return rows.where(look_up(marks, slot) == 1)
+    # As the result of a subquery the table stays out of the plan's text, which Spark keeps for every step.
+    table = rows.sparkSession.createDataFrame([(marks,)], "marks binary").scalar()
+    return rows.where(look_up(table, slot) == 1)

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -36,6 +36,11 @@ RECALL = 0.99
 #: Levels of splitting, and the size up to which a bucket is compared as it is.
 DEPTH = 3
 BUCKET = 512
+#: Rows and n-grams that one task holds at a time, twice over for two blocks of a bucket.
+BLOCK = 8192
+BLOCK_NGRAMS = 1 << 21
+#: Rows of a task that are compared with all its others at once.
+TILE = 512
 #: Places in a sketch, and how far below the threshold a sketch's estimate may lie (five deviations).
 PLACES = 64
 MARGIN = 0.25
@@ -110,18 +115,18 @@ def sketches(docs: DataFrame, runs: int) -> DataFrame:
     return docs.mapInArrow(describe, schema)
 
 
-def in_blocks(rows: DataFrame, size: str = "size", block: int = BUCKET) -> DataFrame:
-    """Send the rows of each ``bucket`` to tasks that compare two blocks of it at a time.
+def in_blocks(rows: DataFrame, weight: Column) -> DataFrame:
+    """Send the rows of each ``bucket`` to tasks that compare one or two blocks of it.
 
-    A bucket of up to ``block`` rows is one block.  In a larger one every row meets every other in
-    exactly one task, and no task holds more than about two blocks.
+    ``weight`` says how many blocks the whole bucket fills; nearly all fit in one, where each row is
+    sent once.  In a larger one every row meets every other in exactly one task.
     """
-    blocks = F.ceil(F.col(size) / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.greatest(blocks, F.lit(1))).cast("int")
+    blocks = F.greatest(F.ceil(weight), F.lit(1)).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     spread = rows.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
     keyed = spread.withColumn("task", F.xxhash64("bucket", low, high)).withColumn("side", F.when(low == high, 0).when(F.col("_own") == low, 1).otherwise(2))
-    return keyed.drop("_own", "_other", "bucket", size).repartition("task").sortWithinPartitions("task", "id")
+    return keyed.drop("_own", "_other", "bucket", "size", "total").repartition("task").sortWithinPartitions("task", "id")
 
 
 def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -140,35 +145,41 @@ def _tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _labels(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row it is connected to."""
-    label = np.full(len(linked), -1)
-    for i in range(len(linked)):
-        if label[i] < 0:
-            label[i] = i
-            edge = np.array([i])
-            while len(edge):
-                reached = np.flatnonzero(linked[edge].any(axis=0) & (label < 0))
-                label[reached] = i
-                edge = reached
-    return label
+class Groups:
+    """The first row that each of some rows is connected to, as links come in."""
 
+    def __init__(self, count: int):
+        self.first = np.arange(count)
 
-def _compare(rows: DataFrame, linked) -> DataFrame:
+    def join(self, row: int, linked: np.ndarray) -> None:
+        """Connect ``row`` with the rows marked in ``linked``."""
+        found = self.first[linked]
+        low = min(found.min(), self.first[row])
+        if self.first[row] != low or (found != low).any():
+            joined = np.zeros(len(self.first), bool)
+            joined[found] = joined[self.first[row]] = True
+            self.first[joined[self.first]] = low
+
+
+def _compare(rows: DataFrame, measure: type[Sketches] | type[Sets]) -> DataFrame:
     """Per row of every task: ``id``, its number of ``links`` and the smallest ``id`` it is connected to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
         for table in _tasks(batches):
             ids, side = table["id"].to_numpy(), table["side"].to_numpy()
-            matrix = linked(table)
-            if side[0]:
-                matrix &= side[:, None] != side[None, :]
-            np.fill_diagonal(matrix, False)
-            links = matrix.sum(axis=1)
-            if links.any():
-                label = ids[_labels(matrix)]
-                found += [x for x in zip(ids.tolist(), links.tolist(), label.tolist()) if x[1]]
+            compare, groups, links = measure(table), Groups(len(ids)), np.zeros(len(ids), np.int64)
+            for start in range(0, len(ids), TILE):
+                tile = slice(start, start + TILE)
+                linked = compare.linked(tile)
+                if side[0]:
+                    linked &= side[tile, None] != side[None, :]
+                linked[np.arange(len(linked)), np.arange(start, start + len(linked))] = False
+                links[tile] = linked.sum(axis=1)
+                for i in np.flatnonzero(links[tile]):
+                    groups.join(start + i, linked[i])
+            some = np.flatnonzero(links)
+            found += zip(ids[some].tolist(), links[some].tolist(), ids[groups.first[some]].tolist())
             if len(found) > 50_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["id", "links", "label"])
                 found = []
@@ -178,40 +189,50 @@ def _compare(rows: DataFrame, linked) -> DataFrame:
     return rows.mapInArrow(run, "id long, links long, label long")
 
 
-def _alike(table: pa.Table) -> np.ndarray:
-    """Pairs whose sketches and sizes allow the threshold."""
-    marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, PLACES)
-    n, full = table["n"].to_numpy(), (marks != 0)
-    equal = np.zeros((len(n), len(n)), np.int16)
-    empty = np.zeros_like(equal)
-    step = max(1, (1 << 20) // len(n) ** 2)  # small buckets take all places at once
-    for place in range(0, PLACES, step):
-        some = slice(place, place + step)
-        same = marks[:, None, some] == marks[None, :, some]
-        equal += same.sum(axis=2, dtype=np.int16)
-        empty += (same & ~full[:, None, some]).sum(axis=2, dtype=np.int16)
-    close = np.minimum(n[:, None], n[None, :]) >= THRESHOLD * np.maximum(n[:, None], n[None, :])
-    return close & (equal - empty >= (THRESHOLD - MARGIN) * (PLACES - empty))
-
-
-def _verified(table: pa.Table) -> np.ndarray:
-    """Pairs whose full sets reach the threshold."""
-    sets = [np.frombuffer(x, np.uint64) for x in table["ngrams"].to_pylist()]
-    n = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), n)
-    _, ngram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count[ngram] > 1
-    owner, ngram = owner[shared], np.unique(ngram[shared], return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(ngram, kind="stable")
-    owner, ngram = owner[order], ngram[order]
-    width = max(64, (1 << 22) // len(sets))
-    for start in range(0, int(ngram[-1]) + 1 if len(ngram) else 0, width):
-        a, b = np.searchsorted(ngram, [start, start + width])
-        has = np.zeros((len(sets), min(width, int(ngram[-1]) + 1 - start)), np.float32)
-        has[owner[a:b], ngram[a:b] - start] = 1
-        common += has @ has.T
-    return common >= THRESHOLD * (n[:, None] + n[None, :] - common) - 1e-3
+class Sketches:
+    """Finds pairs whose sketches and sizes allow the threshold."""
+
+    def __init__(self, table: pa.Table):
+        self.marks = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, PLACES)
+        self.n = table["n"].to_numpy()
+        self.empty = (self.marks == 0).astype(np.float32)
+
+    def linked(self, tile: slice) -> np.ndarray:
+        marks, n = self.marks[tile], self.n[tile, None]
+        equal = np.zeros((len(marks), len(self.n)), np.int16)
+        step = max(1, (1 << 20) // equal.size)  # small buckets take all places at once
+        for place in range(0, PLACES, step):
+            some = slice(place, place + step)
+            equal += (marks[:, None, some] == self.marks[None, :, some]).sum(axis=2, dtype=np.int16)
+        empty = self.empty[tile] @ self.empty.T
+        close = np.minimum(n, self.n) >= THRESHOLD * np.maximum(n, self.n)
+        return close & (equal - empty >= (THRESHOLD - MARGIN) * (PLACES - empty))
+
+
+class Sets:
+    """Finds pairs whose full sets reach the threshold."""
+
+    def __init__(self, table: pa.Table):
+        sets = [np.frombuffer(x, np.uint64) for x in table["ngrams"].to_pylist()]
+        self.n = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), self.n)
+        _, ngram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = count[ngram] > 1
+        owner, ngram = owner[shared], np.unique(ngram[shared], return_inverse=True)[1]
+        order = np.argsort(ngram, kind="stable")
+        self.owner, self.ngram = owner[order], ngram[order]
+
+    def linked(self, tile: slice) -> np.ndarray:
+        n = self.n[tile, None]
+        common = np.zeros((len(n), len(self.n)), np.float32)
+        width = max(64, (1 << 22) // len(self.n))
+        last = int(self.ngram[-1]) + 1 if len(self.ngram) else 0
+        for start in range(0, last, width):
+            a, b = np.searchsorted(self.ngram, [start, start + width])
+            has = np.zeros((len(self.n), min(width, last - start)), np.float32)
+            has[self.owner[a:b], self.ngram[a:b] - start] = 1
+            common += has[tile] @ has.T
+        return common >= THRESHOLD * (n + self.n - common) - 1e-3
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recall: float = RECALL) -> DataFrame:
@@ -246,7 +267,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = compared[0]
     for more in compared[1:]:
         buckets = buckets.union(more)
-    near = _compare(in_blocks(buckets.join(texts.select("id", "n", "sketch"), "id")), _alike)
+    near = _compare(in_blocks(buckets.join(texts.select("id", "n", "sketch"), "id"), F.col("size") / BLOCK), Sketches)
     groups = components(near.selectExpr("id AS a", "label AS b"), f"{folder}/near")
     groups.write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
@@ -254,12 +275,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([s.tobytes() for s in ngram_sets(batch["text"])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["bucket"], batch["size"], sets], ["id", "bucket", "size", "ngrams"])
-
-    members = groups.join(groups.groupBy("label").agg(F.count("*").alias("size")), "label").selectExpr("node AS id", "label AS bucket", "size")
-    full = may_be_in(docs, groups.selectExpr("node AS id"), "id").join(members, "id").select("id", "bucket", "size", "text")
-    full = full.mapInArrow(pack, "id long, bucket long, size long, ngrams binary")
-    _compare(in_blocks(full), _verified).write.parquet(f"{folder}/links")
+            yield pa.RecordBatch.from_arrays([batch[c] for c in names] + [sets], [*names, "ngrams"])
+
+    names = ["id", "bucket", "size", "total"]
+    sizes = groups.join(texts.selectExpr("id AS node", "n"), "node").groupBy("label").agg(F.count("*").alias("size"), F.sum("n").alias("total"))
+    members = groups.join(sizes, "label").selectExpr("node AS id", "label AS bucket", "size", "total")
+    full = may_be_in(docs, groups.selectExpr("node AS id"), "id").join(members, "id").select(*names, "text")
+    full = full.mapInArrow(pack, "id long, bucket long, size long, total long, ngrams binary")
+    weight = F.greatest(F.col("size") / BLOCK, F.col("total") / BLOCK_NGRAMS)
+    _compare(in_blocks(full, weight), Sets).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     joined = components(links.selectExpr("id AS a", "label AS b"), f"{folder}/linked")
     counted = links.groupBy("id").agg(F.sum("links").alias("n_links"))

@@ -155,6 +155,12 @@ def learn(bags: list[np.ndarray], labels: np.ndarray, steps: int = 3000, batch:
     return w
 
 
+def some_labels(labels: DataFrame, id_col: str = "doc_id", most: int = MAX_EXAMPLES) -> DataFrame:
+    """At most about ``most`` labels, chosen by a hash of the id, so that they can be sent to every task."""
+    share = min(1.0, most / max(1, labels.count()))
+    return labels.where(F.pmod(F.xxhash64(F.lit("label"), id_col), F.lit(1_000_000)) < round(share * 1_000_000))
+
+
 def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_CHARS) -> dict[str, np.ndarray] | None:
     """Fit the classifier to rows of ``id, text, label``, in one task.
 
@@ -215,7 +221,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, and whether its label was kept from the learner."""
     docs, labels = (read_input(spark, folder, t) for t in ("documents", "labels"))
     known = labels.where("quality is not null").where(~_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    model = train(docs.join(known, "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
+    # Only the texts to learn from are needed, so the few labels go to the documents.
+    model = train(docs.join(F.broadcast(some_labels(known)), "doc_id").select(F.col("doc_id").alias("id"), "text", "label"))
     return score(docs, model).select(
         F.col("id").alias("doc_id"),
         _held_out(F.col("id")).alias("held_out"),
