@@ -18,38 +18,44 @@ A run for run date R:
    that completes) are merged to one version per (month, ride) and rows
    missing a ride id or end station are dropped -- also on a skipped run.
 
-Each run records its outcome in a progress table in two phases: ``staged``
-once the new month contents are durable in a stage table, ``done`` once
-they replaced the months.  A replay restarted after an interruption
-finishes a staged run from its stage (the copy is idempotent), recomputes an
-unstaged one from the untouched table, and never applies a done run again.
-
-The runs are sequential by nature -- each guard sees the months the
-previous run left -- so the replay is a driver loop over the small table of
-requested runs; every step inside a run is a distributed Spark job that
-reads only the months it touches.
+Any number of runs is applied in one pass.  The runs are planned first, on the
+assumption that every loaded delivery leaves rows in all of its months.  Then each
+ride's versions are folded in run order: every run keeps the newer version, or
+purges the ride.  The fold also tells which months really had rows before each run.
+If a guard would have seen other months than planned, the runs from there on are
+planned again; the pass is then repeated, which purges that empty whole months make
+necessary, and little else.
+
+The outcomes are recorded in a progress table in two phases: ``staged`` once the new
+month contents are durable in a stage table, ``done`` once they replaced the months.
+A replay restarted after an interruption finishes staged runs from their stage (the
+copy is idempotent), recomputes unstaged ones from the untouched table, and never
+applies a done run again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.predicates import is_trip_member
-from tidemark.operators.conform import trip_batch, trip_batch_months
-from tidemark.operators.tables import MonthTable
+from tidemark.functions.predicates import is_missing, is_trip_member
+from tidemark.operators.conform import trip_batch_months, trip_member_lines, type_trips
+from tidemark.operators.tables import MonthTable, layout
 from tidemark.plans.maintenance import new_trip_table
-from tidemark.plans.quality import commit_stage, stage_merge
+from tidemark.plans.quality import RULE_COLUMNS
 from tidemark.plans.trips import stored_trips
+from tidemark.schemas import TRIPS
 from tidemark.sources.tables import read_input
 
 PROGRESS_SCHEMA = (
     "run_id bigint, seq int, phase string, run_date date, outcome string, yyyymm int, archive_path string, "
     "n_members bigint, n_rows bigint, purged_ride_id bigint, purged_end_station bigint, months array<int>, "
-    "stage string, recorded_at timestamp_ntz"
+    "purges array<struct<yyyymm:int,ride_id:bigint,end_station:bigint>>, stage string, recorded_at timestamp_ntz"
 )
 REPORT_COLUMNS = [
     "run_id",
@@ -135,8 +141,7 @@ class TripIngest:
         self.progress = progress
         self.mode = mode
         self.suffix = archive_suffix
-        self._merged: bool | None = None
-        self._contents: dict[str, Content] | None = None
+        self._contents: dict[str, Content] = {}
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} ({PROGRESS_SCHEMA}) USING parquet")
 
     # -- progress record ----------------------------------------------------
@@ -144,18 +149,10 @@ class TripIngest:
         self.spark.catalog.refreshTable(self.progress)
         return [r.asDict() for r in self.spark.table(self.progress).collect()]
 
-    def _record(self, run: Run, phase: str, rep: dict) -> None:
-        row = {
-            "run_id": run.run_id,
-            "seq": run.seq,
-            "phase": phase,
-            "run_date": run.run_date,
-            **{k: rep.get(k) for k in REPORT_COLUMNS if k not in ("run_id", "run_date")},
-            "months": rep.get("months"),
-            "stage": rep.get("stage"),
-            "recorded_at": _dt.datetime.now(),
-        }
-        self.spark.createDataFrame([row], PROGRESS_SCHEMA).write.insertInto(self.progress)
+    def _record(self, phase: str, reports: list[dict]) -> None:
+        names = [f.name for f in self.spark.table(self.progress).schema]
+        rows = [{**{n: rep.get(n) for n in names}, "phase": phase, "recorded_at": _dt.datetime.now()} for rep in reports]
+        self.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.insertInto(self.progress)
 
     def report(self) -> DataFrame:
         """One row per finished run, in the order applied."""
@@ -163,111 +160,179 @@ class TripIngest:
         done = self.spark.table(self.progress).where(F.col("phase") == "done")
         return done.orderBy("seq").select(*REPORT_COLUMNS)
 
-    def contents(self) -> dict[str, Content]:
-        """Lines, malformed lines and months of every archive, from one pass over all landed lines."""
-        if self._contents is None:
-            rows = trip_batch_months(self.lines).groupBy("archive_path").agg(
+    # -- planning -----------------------------------------------------------
+    def contents(self, paths: Iterable[str]) -> dict[str, Content]:
+        """Lines, malformed lines and months of the given archives; only those are read, each once."""
+        new = sorted(set(paths) - set(self._contents))
+        if new:
+            lines = self.lines.where(F.col("archive_path").isin(new))
+            rows = trip_batch_months(lines).groupBy("archive_path").agg(
                 F.count("*").alias("lines"), F.count_if("failed").alias("failures"), F.collect_set("yyyymm").alias("months")
             )
-            self._contents = {
-                r["archive_path"]: Content(r["lines"], r["failures"], sorted(r["months"])) for r in rows.collect()
-            }
+            self._contents |= {path: Content() for path in new}
+            self._contents |= {r["archive_path"]: Content(r["lines"], r["failures"], sorted(r["months"])) for r in rows.collect()}
         return self._contents
 
-    # -- one run ------------------------------------------------------------
-    def decide(self, run: Run) -> dict:
-        """Guard and archive selection against the table as it is now."""
-        loaded = set(self.table.months())
-        m1, m2 = _lag(run.run_date, 1), _lag(run.run_date, 2)
-        any_loaded = m1 in loaded or m2 in loaded
-        rep = {"outcome": None, "yyyymm": None, "archive_path": None, "n_members": 0, "n_rows": 0}
+    def _delivery(self, month: int, as_of: _dt.datetime) -> Delivery | None:
+        """The latest delivery of a month's archive that had landed by then."""
+        visible = [d for d in self.deliveries.get(f"{month:06d}{self.suffix}", []) if d.landed_at <= as_of]
+        return max(visible, key=lambda d: (d.landed_at, d.archive_path), default=None)
+
+    def decide(self, run: Run, loaded: set[int]) -> dict:
+        """Guard and archive selection of a run that finds the months ``loaded`` in the table."""
+        candidates = _lag(run.run_date, 1), _lag(run.run_date, 2)
+        report = {"run_id": run.run_id, "seq": run.seq, "run_date": run.run_date, "n_members": 0, "n_rows": 0}
+        any_loaded = not loaded.isdisjoint(candidates)
         if self.mode == "any" and any_loaded:
-            rep["outcome"] = "skipped"
-            return rep
-        candidates = [m for m in (m1, m2) if m not in loaded]
-        for m in candidates:
-            visible = [d for d in self.deliveries.get(f"{m:06d}{self.suffix}", []) if d.landed_at <= run.as_of]
-            if visible:
-                pick = max(visible, key=lambda d: (d.landed_at, d.archive_path))
-                if not pick.members:
-                    rep.update(outcome="error", archive_path=pick.archive_path)
-                else:
-                    rep.update(outcome="loaded", yyyymm=m, archive_path=pick.archive_path, n_members=len(pick.members))
-                    rep["delivery"] = pick
-                return rep
-        rep["outcome"] = "skipped" if any_loaded else "error"
-        return rep
-
-    def _merged_before(self) -> bool:
-        """Whether a run already merged the whole table (read from the progress record once)."""
-        if self._merged is None:
-            self._merged = any(r["phase"] == "done" and r["outcome"] in ("loaded", "skipped") for r in self.records())
-        return self._merged
-
-    def stage(self, run: Run) -> dict:
-        """Decide the run and write its new month contents to a stage table; record ``staged``."""
-        rep = self.decide(run)
-        rep.update(purged_ride_id=0, purged_end_station=0)
-        if rep["outcome"] == "error":
-            rep.update(months=[], stage=None)
-            self._record(run, "staged", rep)
-            return rep
-        batch = None
-        batch_months: list[int] = []
-        if rep["outcome"] == "loaded":
-            d: Delivery = rep.pop("delivery")
-            content = self.contents().get(d.archive_path, Content())
-            if content.failures:  # a malformed value fails the whole batch
-                rep.update(outcome="error", yyyymm=None, n_members=0, months=[], stage=None)
-                self._record(run, "staged", rep)
-                return rep
-            batch = trip_batch(self.lines.where(F.col("archive_path") == d.archive_path), loaded_at="landed_at")
-            batch_months = content.months
-            rep["n_rows"] = content.lines
-        first = not self._merged_before()
-        months = sorted(set(batch_months) | (set(self.table.months()) if first else set()))
-        stage = f"{self.table.name}_stage_{run.run_id}_{run.seq}"
-        if months:
-            counts = stage_merge(self.table, months, stage, extra=batch)
-            rep.update(purged_ride_id=counts["ride_id"], purged_end_station=counts["end_station"])
-        rep.update(months=months, stage=stage if months else None)
-        self._record(run, "staged", rep)
-        return rep
-
-    def commit(self, run: Run, rep: dict) -> None:
-        """Copy a staged run's months into the table (idempotent) and record ``done``."""
-        if rep.get("stage"):
-            commit_stage(self.table, rep["stage"], rep["months"])
-        self._record(run, "done", rep)
-        if rep.get("outcome") in ("loaded", "skipped"):
-            self._merged = True
-        if rep.get("stage"):
-            self.spark.sql(f"DROP TABLE IF EXISTS {rep['stage']}")
-
-    def apply(self, run: Run) -> dict:
-        rep = self.stage(run)
-        self.commit(run, rep)
-        return rep
-
-    # -- replay -------------------------------------------------------------
-    def resume(self, runs: list[Run], limit: int | None = None) -> int:
-        """Apply ``runs`` in order, skipping done ones and finishing a staged one; return runs applied."""
-        recs = self.records()
-        done = {(r["run_id"], r["seq"]) for r in recs if r["phase"] == "done"}
-        staged = {(r["run_id"], r["seq"]): r for r in recs if r["phase"] == "staged"}
-        applied = 0
-        for run in runs:
-            if (run.run_id, run.seq) in done:
-                continue
-            if limit is not None and applied >= limit:
+            return {**report, "outcome": "skipped"}
+        picks = ((m, self._delivery(m, run.as_of)) for m in candidates if m not in loaded)
+        month, pick = next(((m, d) for m, d in picks if d), (None, None))
+        if pick is None:
+            return {**report, "outcome": "skipped" if any_loaded else "error"}
+        if not pick.members:
+            return {**report, "outcome": "error", "archive_path": pick.archive_path}
+        content = self.contents([pick.archive_path])[pick.archive_path]
+        if content.failures:  # a malformed value fails the whole batch
+            return {**report, "outcome": "error"}
+        found = {"yyyymm": month, "archive_path": pick.archive_path, "n_members": len(pick.members), "n_rows": content.lines}
+        return {**report, "outcome": "loaded", **found}
+
+    def plan(self, runs: list[Run], seen: list[set[int]]) -> tuple[list[dict], list[set[int]]]:
+        """Outcome of every run, and the months that each is expected to find.
+
+        ``seen`` holds what the first runs are known to find, one set at least.
+        """
+        reports, expected = [], []
+        for i, run in enumerate(runs):
+            loaded = set(seen[i]) if i < len(seen) else loaded
+            expected.append(set(loaded))
+            reports.append(self.decide(run, loaded))
+            if reports[-1]["outcome"] == "loaded":
+                loaded |= set(self._contents[reports[-1]["archive_path"]].months)
+        return reports, expected
+
+    # -- applying -----------------------------------------------------------
+    def _versions(self, reports: list[dict], months: list[int], stored_run: int) -> DataFrame:
+        """Stored rows of ``months`` and the lines of all loaded deliveries, each with the number of its ``run``."""
+        stored = self.table.read(months).withColumn("run", F.lit(stored_run))
+        loads = [(r["archive_path"], i) for i, r in enumerate(reports) if r["outcome"] == "loaded"]
+        if not loads:
+            return stored
+        lines = trip_member_lines(self.lines.where(F.col("archive_path").isin(sorted({path for path, _ in loads}))))
+        runs = self.spark.createDataFrame(loads, "archive_path string, run int")
+        lines = lines.withColumn("version", F.col("landed_at").cast("timestamp_ntz")).join(F.broadcast(runs), "archive_path")  # a row per run
+        typed = type_trips(lines, keep=["version", "run"]).withColumnRenamed("version", "loaded_at")
+        return stored.unionByName(typed.select(*stored.columns))
+
+    def stage(self, runs: list[Run]) -> list[dict]:
+        """Plan the runs and write the months they leave to a stage table; record ``staged``."""
+        start = set(self.table.months())
+        merged = any(r["phase"] == "done" and r["outcome"] != "error" for r in self.records())
+        if len(runs) > 1:  # read all archives that may be needed at once
+            wanted = {(m, run.as_of) for run in runs for m in (_lag(run.run_date, 1), _lag(run.run_date, 2)) if m not in start}
+            self.contents(d.archive_path for d in (self._delivery(*w) for w in wanted) if d and d.members)
+        stage = f"{self.table.name}_stage_{runs[0].run_id}_{runs[0].seq}"
+        seen = [start]
+        while True:
+            reports, expected = self.plan(runs, seen)
+            months = {m for r in reports if r["outcome"] == "loaded" for m in self._contents[r["archive_path"]].months}
+            first = next((i for i, r in enumerate(reports) if r["outcome"] != "error"), None)
+            if not merged and first is not None:
+                months |= start
+            changes = []
+            if months:
+                # The first run that completes also merges what was stored; later ones find it merged.
+                versions = self._versions(reports, sorted(months), -1 if merged else first)
+                layout(fold_runs(versions), self.table.spec).write.mode("overwrite").partitionBy("yyyymm").saveAsTable(stage)
+                changes = run_changes(self.spark.table(stage)).collect()  # a row per month and run
+            found = [start if not merged and i <= (first or 0) else months_before(i, start - months, changes) for i in range(len(runs))]
+            wrong = [i for i, run in enumerate(runs) if any((_lag(run.run_date, n) in expected[i]) != (_lag(run.run_date, n) in found[i]) for n in (1, 2))]
+            if not wrong:
                 break
-            key = (run.run_id, run.seq)
-            if key in staged:
-                self.commit(run, staged[key])
-            else:
-                self.apply(run)
-            applied += 1
-        return applied
+            seen = found[: wrong[0] + 1]
+        for i, report in enumerate(reports):
+            purges = [{"yyyymm": c["yyyymm"], **{n: c[n] for n, _ in RULE_COLUMNS}} for c in changes if c["run"] == i and any(c[n] for n, _ in RULE_COLUMNS)]
+            report.update({f"purged_{n}": sum(p[n] for p in purges) for n, _ in RULE_COLUMNS}, purges=purges)
+            report.update(months=sorted(months), stage=stage if months else None)
+        self._record("staged", reports)
+        return reports
+
+    def commit(self, reports: list[dict]) -> None:
+        """Copy the months of staged runs into the table (idempotent) and record ``done``."""
+        stage, months = reports[0]["stage"], reports[0]["months"]
+        if stage:
+            self.spark.catalog.refreshTable(stage)
+            self.table.rewrite_months(self.spark.table(stage).where("kept"), months)
+        self._record("done", reports)
+        if stage:
+            self.spark.sql(f"DROP TABLE IF EXISTS {stage}")
+
+    def apply(self, *runs: Run) -> list[dict]:
+        """Apply runs in the given order; return what each did."""
+        reports = self.stage(list(runs))
+        self.commit(reports)
+        return reports
+
+    def resume(self, runs: list[Run], limit: int | None = None) -> int:
+        """Apply ``runs`` in order, skipping done ones and finishing staged ones; return runs applied."""
+        records = self.records()
+        done = {(r["run_id"], r["seq"]) for r in records if r["phase"] == "done"}
+        staged = sorted((r for r in records if r["phase"] == "staged" and (r["run_id"], r["seq"]) not in done), key=lambda r: r["seq"])
+        if staged:
+            self.commit(staged)
+            done |= {(r["run_id"], r["seq"]) for r in staged}
+        left = [run for run in runs if (run.run_id, run.seq) not in done][:limit]
+        if left:
+            self.apply(*left)
+        return len(staged) + len(left)
+
+
+def fold_runs(versions: DataFrame) -> DataFrame:
+    """What a sequence of runs leaves of every ride: the stored columns, ``kept`` and ``changes``.
+
+    ``versions`` holds stored rows with the number of the ``run`` that brings them.  Each run keeps the
+    greatest version among its own and the one before, or purges the ride if that one fails a rule.
+    ``changes`` lists, per run that changed something, by how much the number of rows grew and the rule
+    that purged one.  Versions of a run are combined before rows are moved, so a ride id that many rows
+    share brings one row per task and run.
+    """
+    rest = ["loaded_at", *(c for c in versions.columns if c not in ("run", "loaded_at", *TRIPS.merge_key))]
+    best = versions.groupBy(*TRIPS.merge_key, "run").agg(F.max(F.struct(*rest)).alias("row"))
+    rule = F.coalesce(*(F.when(is_missing(c if c in TRIPS.merge_key else f"row.{c}"), F.lit(name)) for name, c in RULE_COLUMNS))
+    per_ride = best.withColumn("rule", rule).groupBy(*TRIPS.merge_key).agg(F.sort_array(F.collect_list(F.struct("run", "row", "rule"))).alias("v"))
+    row_type = best.schema["row"].dataType.simpleString()
+    none = F.lit(None).cast(f"struct<row:{row_type},changes:array<struct<run:int,grown:int,rule:string>>>")
+    start = F.struct(none["row"].alias("row"), F.array().cast("array<struct<run:int,grown:int,rule:string>>").alias("changes"))
+
+    def apply(before: Column, new: Column) -> Column:
+        failed = F.when(before["row"].isNull() | (new["row"] > before["row"]), new["rule"])
+        row = F.when(failed.isNull(), F.greatest(before["row"], new["row"]))
+        grown = row.isNotNull().cast("int") - before["row"].isNotNull().cast("int")
+        change = F.struct(new["run"].alias("run"), grown.alias("grown"), failed.alias("rule"))
+        return F.struct(row.alias("row"), F.concat(before["changes"], F.array(change)).alias("changes"))
+
+    folded = per_ride.select(*TRIPS.merge_key, F.aggregate("v", start, apply).alias("end"))
+    return folded.select(
+        *(F.col(c) if c in TRIPS.merge_key else F.col(f"end.row.{c}").alias(c) for c in versions.columns if c != "run"),
+        F.col("end.row").isNotNull().alias("kept"),
+        F.col("end.changes").alias("changes"),
+    )
+
+
+def run_changes(folded: DataFrame) -> DataFrame:
+    """Per month and run: growth in rows, and rows purged by each rule."""
+    changes = folded.select("yyyymm", F.explode("changes").alias("c")).select("yyyymm", "c.*")
+    purged = [F.count_if(F.coalesce(F.col("rule") == name, F.lit(False))).alias(name) for name, _ in RULE_COLUMNS]
+    return changes.groupBy("yyyymm", "run").agg(F.sum("grown").alias("grown"), *purged)
+
+
+def months_before(run: int, untouched: set[int], changes: list[Row]) -> set[int]:
+    """Months that had rows when the run began."""
+    rows: Counter[int] = Counter()
+    for change in changes:
+        if change["run"] < run:
+            rows[change["yyyymm"]] += change["grown"]
+    return untouched | {month for month, n in rows.items() if n > 0}
 
 
 def requested_trip_runs(spark: SparkSession, folder: str) -> list[Run]:
