@@ -59,6 +59,25 @@ def test_every_trip_kept_once_with_its_start_hour(spark):
     assert got == [("t1", 1, 1.5), ("t2", 2, 9.5), ("t3", 1, None), ("t3", 1, None), ("t4", None, None), ("t5", None, None)]
 
 
+def test_weather_is_that_of_the_gmt_hour(spark):
+    """New York is four hours behind GMT in summer and five in winter; swapped coordinates find the nearest place too."""
+    lat, lng = Decimal("40.700000"), Decimal("-74.000000")
+    trips = spark.createDataFrame(
+        [
+            ("summer", dt.datetime(2025, 7, 1, 22, 30), lat, lng),
+            ("winter", dt.datetime(2025, 1, 1, 22, 30), lat, lng),
+            ("swapped", dt.datetime(2025, 1, 1, 22, 30), lng, lat),
+        ],
+        "ride_id string, started_at timestamp_ntz, start_lat decimal(9,6), start_lng decimal(9,6)",
+    )
+    hours = [dt.datetime(2025, 7, 2, 2), dt.datetime(2025, 1, 2, 3), dt.datetime(2025, 7, 1, 22), dt.datetime(2025, 1, 1, 22)]
+    hourly = spark.createDataFrame([(k, h, float(i)) for k in (1, 2, 3) for i, h in enumerate(hours)], "location_id long, observation_time timestamp_ntz, temperature float")
+    joined = attach_hourly_weather(trips, hourly, _located(spark, LOCATIONS), readings=["temperature"], zone="America/New_York")
+    nearest = min(LOCATIONS, key=lambda p: (_km(-74, 40.7, p[1], p[2]), p[0]))[0]
+    got = {r["ride_id"]: (r["weather_location_id"], r["temperature"]) for r in joined.collect()}
+    assert got == {"summer": (1, 0.0), "winter": (1, 1.0), "swapped": (nearest, 1.0)}
+
+
 def test_weather_coverage_matches_brute_force(spark, data_dir):
     """Trips per month whose start hour has a backfilled weather row at the nearest location."""
     import glob
@@ -78,7 +97,7 @@ def test_weather_coverage_matches_brute_force(spark, data_dir):
     want = con.execute(
         """
         WITH keyed AS (
-          SELECT t.yyyymm, date_trunc('hour', t.started_at) AS hour,
+          SELECT t.yyyymm, date_trunc('hour', t.started_at AT TIME ZONE 'America/New_York' AT TIME ZONE 'UTC') AS hour,
                  (SELECT l.location_id FROM locs l
                   ORDER BY ((l.longitude - CAST(t.start_lng AS DOUBLE))
                               * cos(radians((l.latitude + CAST(t.start_lat AS DOUBLE)) / 2))) ** 2

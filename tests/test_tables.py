@@ -64,6 +64,38 @@ def test_compact_keeps_latest_version(spark):
     assert len(rows) == 6
 
 
+def test_compaction_finishes_an_interrupted_one(spark, monkeypatch):
+    """The driver is lost after a month's files are gone: the next compaction restores the month."""
+    t = _table(spark)
+    for month in (1, 2):
+        for value in (1.0, 5.0):
+            t.append(_rows(spark, 1, dt.datetime(2025, month, 1), 3, value, dt.datetime(2025, 3, int(value))))
+
+    def lose(self, stage, month):
+        self.drop_months([month])
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(MonthTable, "_put_in_place", lose)
+        try:
+            t.compact()
+        except KeyboardInterrupt:
+            pass
+    assert t.months() == [202502]
+    assert t.compact([202502]) == [202502]
+    assert sorted((r["yyyymm"], r["temperature"]) for r in t.read().collect()) == [(202501, 5.0)] * 3 + [(202502, 5.0)] * 3
+    assert t.compact() == [202501, 202502] and t.read().count() == 6
+
+
+def test_append_fills_omitted_columns(spark):
+    t = _table(spark)
+    t.append(spark.createDataFrame([(dt.datetime(2025, 4, 1, 5), 2.5)], "observation_time timestamp_ntz, temperature float"))
+    row = t.read().first().asDict()
+    assert row.pop("loaded_at") > dt.datetime(2026, 1, 1)
+    assert (row.pop("observation_time"), row.pop("temperature"), row.pop("yyyymm")) == (dt.datetime(2025, 4, 1, 5), 2.5, 202504)
+    assert set(row.values()) == {0}
+
+
 def test_sorted_layout_files_hold_disjoint_sorted_ranges(spark, small):
     """Every file is sorted by ride id then load time; files of a month do not overlap."""
     import pyarrow.parquet as pq

@@ -4,7 +4,8 @@ A trip takes the weather of its start hour at the weather location nearest to
 its start point.  The nearest location is found once per distinct start point, on
 a grid: a point is joined only to the locations of its own and the neighbouring
 cells.  Points that find none near enough go on to a coarser grid.  The hourly
-weather is then joined on location and hour; Spark chooses how.
+weather is then joined on location and hour; Spark chooses how.  Trip times are local,
+weather times GMT.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from tidemark.workspace import new_workspace
 
 EARTH_KM = 6371.0088
-#: Cell sizes in degrees, tried in turn.  Only points far from every location reach the last.
-CELLS = (0.02, 0.2, 2.0, 20.0)
+#: Cell sizes in degrees, tried in turn.  The last grid has few cells, so any location lies in or beside them.
+CELLS = (0.02, 0.2, 2.0, 20.0, 180.0)
 
 
 def has_point(lat: Column, lng: Column) -> Column:
@@ -47,27 +48,22 @@ def nearest_locations(points: DataFrame, locations: DataFrame) -> DataFrame:
     distance = great_circle_km(y, x, F.col("y"), F.col("x"))
     best = F.min(F.struct(distance.alias("km"), "location_id")).alias("best")
     found = []
-    for level, size in enumerate((*CELLS, None)):
+    for level, size in enumerate(CELLS):
         points = spark.read.parquet(f"{folder}/open{level}")
         if points.isEmpty():
             break
-        if size is None:
-            near = points.withColumn("cell", F.lit(0)).join(places.withColumn("cell", F.lit(0)), "cell")
-            safe = F.lit(True)
-        else:
-            # Copies a turn away let cells meet across the date line.
-            turned = places.withColumn("gx", F.explode(F.array(F.col("x") - 360, F.col("x"), F.col("x") + 360)))
-            around = [F.explode(F.sequence(F.floor(F.col(c) / size) - 1, F.floor(F.col(c) / size) + 1)) for c in ("gx", "y")]
-            cells = turned.withColumn("cx", around[0]).withColumn("cy", around[1])
-            near = points.withColumn("cx", F.floor(x / size)).withColumn("cy", F.floor(y / size)).join(cells, ["cx", "cy"])
-            # Any location outside these cells is at least this far away.
-            narrowest = F.cos(F.radians(F.least(F.abs(y) + size, F.lit(90.0))))
-            safe = F.col("best.km") <= narrowest * (0.98 * math.radians(size) * EARTH_KM)
+        # Copies a turn away let cells meet across the date line.
+        turned = places.withColumn("gx", F.explode(F.array(F.col("x") - 360, F.col("x"), F.col("x") + 360)))
+        around = [F.explode(F.sequence(F.floor(F.col(c) / size) - 1, F.floor(F.col(c) / size) + 1)) for c in ("gx", "y")]
+        cells = turned.withColumn("cx", around[0]).withColumn("cy", around[1])
+        near = points.withColumn("cx", F.floor(x / size)).withColumn("cy", F.floor(y / size)).join(cells, ["cx", "cy"])
+        # Any location outside these cells is at least this far away; outside the last ones there is none.
+        narrowest = F.cos(F.radians(F.least(F.abs(y) + size, F.lit(90.0))))
+        safe = F.lit(size == CELLS[-1]) | (F.col("best.km") <= narrowest * (0.98 * math.radians(size) * EARTH_KM))
         nearest = near.groupBy("lat", "lng").agg(best).where(safe).select("lat", "lng", "best.location_id")
         nearest.write.parquet(f"{folder}/found{level}")
         found.append(spark.read.parquet(f"{folder}/found{level}"))
-        if size is not None:
-            points.join(found[-1], ["lat", "lng"], "left_anti").write.parquet(f"{folder}/open{level + 1}")
+        points.join(found[-1], ["lat", "lng"], "left_anti").write.parquet(f"{folder}/open{level + 1}")
     if not found:
         return points.join(places.select("location_id"), F.lit(False))
     out = found[0]
@@ -85,20 +81,27 @@ def with_nearest_location(trips: DataFrame, locations: DataFrame) -> DataFrame:
     return trips.join(nearest, ["start_lat", "start_lng"], "left").select(*trips.columns, "weather_location_id")
 
 
+def gmt_hour(time: Column, zone: str) -> Column:
+    """The GMT hour of a local time; a repeated local hour is the first, a skipped one moves an hour on."""
+    return F.date_trunc("hour", F.convert_timezone(F.lit(zone), F.lit("UTC"), time)).cast("timestamp_ntz")
+
+
 def attach_hourly_weather(
     trips: DataFrame,
     hourly: DataFrame,
     locations: DataFrame,
     time_column: str = "started_at",
     readings: list[str] | tuple[str, ...] = (),
+    zone: str = "UTC",
 ) -> DataFrame:
     """Every trip, left-joined to the weather of its start hour at its nearest location.
 
-    ``hourly`` holds one row per ``(location_id, observation_time)``; trips without a start point or
+    ``hourly`` holds one row per ``(location_id, observation_time)`` in GMT, while trips are timed in
+    ``zone``; trips without a start point or
     a matching hour keep null readings.  No trip is dropped or repeated.
     """
     keyed = with_nearest_location(trips, locations)
-    keyed = keyed.withColumn("weather_hour", F.date_trunc("hour", F.col(time_column)).cast("timestamp_ntz"))
+    keyed = keyed.withColumn("weather_hour", gmt_hour(F.col(time_column), zone))
     cols = list(readings) or [c for c in hourly.columns if c not in ("location_id", "observation_time", "loaded_at", "yyyymm")]
     side = hourly.select(
         F.col("location_id").alias("weather_location_id"),

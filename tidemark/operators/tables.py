@@ -200,23 +200,35 @@ class MonthTable:
         return int(sum(r[1] for r in counts))
 
     def compact(self, months: Iterable[int] | None = None, key: Sequence[str] | None = None) -> list[int]:
-        """Merge the given months (default all) to one row per key, latest version first."""
-        months = self.months() if months is None else sorted(set(months))
-        present = set(self.months())
-        months = [m for m in months if m in present]
+        """Merge the given months (default all) to one row per key, latest version first.
+
+        The merged rows are stored first and then put in place month by month, so the table is complete
+        after each month.  If the driver is lost while a month is replaced, the store holds its only full
+        copy; the next compaction puts that month in place before it does anything else.  Until then
+        nothing else should write to the table.
+        """
+        stage = f"{self.name}_compacted"
+        if self.spark.catalog.tableExists(stage):
+            open_month = self.spark.sql(f"SHOW TBLPROPERTIES {stage}").where("key = 'replacing'").first()
+            if open_month:
+                self._put_in_place(stage, int(open_month["value"]))
+            self.spark.sql(f"DROP TABLE {stage}")
+        present = self.months()
+        months = present if months is None else sorted(set(months) & set(present))
         if not months:
             return []
         key = list(key) if key is not None else self.spec.merge_key
-        # The merged rows are stored first and then put in place month by month, so the table is
-        # complete after each month and an interrupted run can be repeated.
-        stage = f"{self.name}_compacted"
         merged = layout(latest_version(self.read(months), key, self.spec.version), self.spec)
-        merged.write.mode("overwrite").partitionBy(self.spec.partition).saveAsTable(stage)
+        merged.write.partitionBy(self.spec.partition).saveAsTable(stage)
         for month in months:
-            self.rewrite_months(self.spark.table(stage).where(F.col(self.spec.partition) == month), [month])
-        self.spark.sql(f"DROP TABLE IF EXISTS {stage}")
+            self.spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('replacing' = '{month}')")
+            self._put_in_place(stage, month)
+        self.spark.sql(f"DROP TABLE {stage}")
         return months
 
+    def _put_in_place(self, stage: str, month: int) -> None:
+        self.rewrite_months(self.spark.table(stage).where(F.col(self.spec.partition) == month), [month])
+
     def replace_range(self, batch: DataFrame, bounds: DataFrame, group: Sequence[str], months: Iterable[int]) -> dict:
         """Delete stored rows inside each group's closed ``[lo, hi]`` and append ``batch``.
 

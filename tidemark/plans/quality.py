@@ -49,17 +49,15 @@ def failed_rule(rules: list[tuple[str, Column]] | None = None) -> Column:
     return out
 
 
-def month_stats(table: MonthTable, rules: list[tuple[str, Column]] | None = None) -> list[dict]:
-    """Per month: stored rows, rows after merging, and rows failing each rule after merging."""
-    rules = rules or purge_rules()
-    stored = table.read()
-    merged = merged_trips(stored).withColumn(RULE_COLUMN, failed_rule(rules))
-    per_month = merged.groupBy("yyyymm").agg(
-        F.count(F.lit(1)).alias("n_merged"),
-        *[F.count_if(F.col(RULE_COLUMN) == name).alias(f"bad_{name}") for name, _ in rules],
-    )
-    raw = stored.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("n_stored"))
-    return [r.asDict() for r in raw.join(per_month, "yyyymm", "left").collect()]
+def months_to_merge(table: MonthTable, rules: list[tuple[str, Column]] | None = None) -> list[int]:
+    """Months that merging or purging would change: those with a repeated key or a row that fails a rule.
+
+    Only the keys and the columns of the rules are read, and no rows are merged.
+    """
+    failed = failed_rule(rules or purge_rules()).isNotNull()
+    keys = table.read().groupBy(*TRIPS.merge_key).agg(F.count("*").alias("n"), F.max(failed).alias("failed"))
+    changed = keys.where((F.col("n") > 1) | F.col("failed")).select("yyyymm").distinct()
+    return sorted(r["yyyymm"] for r in changed.collect())
 
 
 def stage_merge(
@@ -110,12 +108,7 @@ def merge_and_purge(
     rules = rules or purge_rules()
     stage = stage or f"{table.name}_stage"
     if months is None:
-        stats = month_stats(table, rules)
-        months = [
-            r["yyyymm"]
-            for r in stats
-            if (r["n_merged"] or 0) < r["n_stored"] or any((r[f"bad_{name}"] or 0) > 0 for name, _ in rules)
-        ]
+        months = months_to_merge(table, rules)
         if extra is None and not months:
             counts = {name: 0 for name, _ in rules}
             report(counts)

@@ -23,8 +23,7 @@ assumption that every loaded delivery leaves rows in all of its months.  Then ea
 ride's versions are folded in run order: every run keeps the newer version, or
 purges the ride.  The fold also tells which months really had rows before each run.
 If a guard would have seen other months than planned, the runs from there on are
-planned again; the pass is then repeated, which purges that empty whole months make
-necessary, and little else.
+planned again and the pass is repeated.  Only purges that empty a whole month do that.
 
 The outcomes are recorded in a progress table in two phases: ``staged`` once the new
 month contents are durable in a stage table, ``done`` once they replaced the months.
@@ -43,6 +42,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import month_key
+from tidemark.functions.casts import EPOCH_TEXT, parse_timestamp_text
 from tidemark.functions.predicates import is_missing, is_trip_member
 from tidemark.operators.conform import trip_batch_months, trip_member_lines, type_trips
 from tidemark.operators.tables import MonthTable, layout
@@ -463,6 +464,47 @@ def trip_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return replay(spark, folder).report()
 
 
+def trip_ingest_report_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of the table that the replay leaves: the last run that loaded it, from which delivery, and all purges."""
+    ingest = replay(spark, folder)
+    done = spark.table(ingest.progress).where("phase = 'done'")
+    purged = done.select(F.explode("purges").alias("p")).groupBy("p.yyyymm").agg(
+        F.sum("p.ride_id").alias("purged_ride_id"), F.sum("p.end_station").alias("purged_end_station")
+    )
+    loads = done.where("outcome = 'loaded'").groupBy("yyyymm").agg(F.max_by(F.struct("run_id", "archive_path"), "seq").alias("last"))
+    months = ingest.table.read().select("yyyymm").distinct()
+    return months.join(loads, "yyyymm", "left").join(purged, "yyyymm", "left").select(
+        "yyyymm",
+        "last.run_id",
+        "last.archive_path",
+        F.coalesce("purged_ride_id", F.lit(0)).alias("purged_ride_id"),
+        F.coalesce("purged_end_station", F.lit(0)).alias("purged_end_station"),
+    )
+
+
+def unloaded_rides_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed delivery: its rides, and those that the replayed table lacks or holds in an older version.
+
+    Only keys and times are compared.  Rides that the quality rules refuse don't count.
+    """
+    ingest = replay(spark, folder)
+    started = F.coalesce(parse_timestamp_text("started_at", "millisecond"), F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
+    lines = trip_member_lines(read_input(spark, folder, "trip_rows")).where(~is_missing("ride_id") & ~is_missing("end_station_id"))
+    rides = lines.select("archive_path", month_key(started).alias("yyyymm"), "ride_id", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    rides = rides.groupBy("archive_path", "yyyymm", "ride_id").agg(F.max("landed_at").alias("landed_at"))
+    compared = rides.join(ingest.table.read().select("yyyymm", "ride_id", "loaded_at"), ["yyyymm", "ride_id"], "left")
+    counts = compared.groupBy("archive_path").agg(
+        F.count("*").alias("n_rides"),
+        F.count_if(F.col("loaded_at").isNull()).alias("n_absent"),
+        F.count_if(F.coalesce(F.col("loaded_at") < F.col("landed_at"), F.lit(False))).alias("n_outdated"),
+    )
+    done = spark.table(ingest.progress).where("phase = 'done' AND outcome = 'loaded'")
+    runs = done.groupBy("archive_path").agg(F.max_by("run_id", "seq").alias("run_id"))
+    landed = read_input(spark, folder, "trip_members").select("archive_path").distinct()
+    zero = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rides", "n_absent", "n_outdated")]
+    return landed.join(runs, "archive_path", "left").join(counts, "archive_path", "left").select("archive_path", "run_id", *zero)
+
+
 __all__ = [
     "Run",
     "TripIngest",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.enrich import attach_hourly_weather, has_point, with_nearest_location
+from tidemark.operators.enrich import attach_hourly_weather, gmt_hour, has_point, with_nearest_location
 from tidemark.plans.quality import failed_rule, merged_trips
 from tidemark.plans.trips import stored_trips
 from tidemark.plans.weather import weather_documents, weather_history
@@ -34,7 +34,7 @@ def trips_with_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     docs = weather_documents(spark, folder)
     locations = weather_locations(docs)
     hourly = weather_history(docs)
-    return attach_hourly_weather(stored_trips(spark, folder), hourly, locations, readings=WEATHER_READINGS)
+    return attach_hourly_weather(stored_trips(spark, folder), hourly, locations, readings=WEATHER_READINGS, zone=TRIP_ZONE)
 
 
 def trip_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +63,8 @@ def hourly_rides_with_weather(spark: SparkSession, folder: str, layer: str = "go
     docs = weather_documents(spark, folder, "area_weather_docs")
     trips = merged_trips(stored_trips(spark, folder)).where(failed_rule().isNull())
     trips = trips.where(has_point(F.col("start_lat"), F.col("start_lng"))).select("started_at", "start_lat", "start_lng")
-    hour = F.date_trunc("hour", F.convert_timezone(F.lit(TRIP_ZONE), F.lit("UTC"), F.col("started_at"))).cast("timestamp_ntz")
     located = with_nearest_location(trips, weather_locations(docs))
-    rides = located.groupBy(F.col("weather_location_id").alias("location_id"), hour.alias("observation_time")).agg(
+    rides = located.groupBy(F.col("weather_location_id").alias("location_id"), gmt_hour(F.col("started_at"), TRIP_ZONE).alias("observation_time")).agg(
         F.count("*").alias("rides")
     )
     hourly = weather_history(docs).select("location_id", "observation_time", *WEATHER_READINGS)
