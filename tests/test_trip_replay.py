@@ -123,3 +123,32 @@ def test_replay_matches_brute_force(spark, request, which):
     for run_id, want in want_report.items():
         got = got_report[run_id]
         assert {k: got[k] for k in want} == want, run_id
+
+
+def test_reports_by_month_and_delivery(spark, small):
+    """Lineage of months and rides left behind, from the brute-force replay's table and report."""
+    table, report = brute_force_replay(small)
+    months = {r["yyyymm"]: r for r in trip_ingest.trip_ingest_report_by_month(spark, small).collect()}
+    assert set(months) == {row[-1] for row in table}
+    loads = {rep["yyyymm"]: (run_id, rep["archive_path"]) for run_id, rep in report.items() if rep["outcome"] == "loaded"}
+    assert {m: (r["run_id"], r["archive_path"]) for m, r in months.items()} == {m: loads.get(m, (None, None)) for m in months}
+    for rule in ("purged_ride_id", "purged_end_station"):
+        assert sum(r[rule] for r in months.values()) == sum(rep[rule] for rep in report.values())
+
+    con = duckdb.connect()
+    lines = con.execute(
+        f"""SELECT archive_path, CAST(left(replace(started_at, '-', ''), 6) AS INT), ride_id, max(landed_at)
+            FROM read_parquet('{small}/trip_rows.parquet')
+            WHERE member LIKE '%.csv' AND NOT starts_with(member, '__MACOSX/') AND ride_id <> '' AND end_station_id <> ''
+            GROUP BY ALL"""
+    ).fetchall()
+    stored = {(row[-1], row[0]): row[-2] for row in table}
+    want = {path: [0, 0, 0] for path, in con.execute(f"SELECT DISTINCT archive_path FROM read_parquet('{small}/trip_members.parquet')").fetchall()}
+    for path, month, ride, landed in lines:
+        held = stored.get((month, ride))
+        want[path][0] += 1
+        want[path][1] += held is None
+        want[path][2] += held is not None and held < landed
+    runs = {rep["archive_path"]: run_id for run_id, rep in report.items() if rep["outcome"] == "loaded"}
+    got = {r["archive_path"]: (r["run_id"], [r["n_rides"], r["n_absent"], r["n_outdated"]]) for r in trip_ingest.unloaded_rides_by_delivery(spark, small).collect()}
+    assert got == {path: (runs.get(path), counts) for path, counts in want.items()}

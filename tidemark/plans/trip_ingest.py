@@ -39,7 +39,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import month_key
@@ -320,6 +320,16 @@ def fold_runs(versions: DataFrame) -> DataFrame:
     )
 
 
+def delivery_versions(lines: DataFrame) -> DataFrame:
+    """Typed trips of all deliveries without malformed values, for ``fold_runs``: each delivery is a run, by landing time."""
+    sound = trip_batch_months(lines).groupBy("archive_path").agg(F.max("failed").alias("failed")).where("NOT failed")
+    landed = lines.groupBy("archive_path").agg(F.max("landed_at").alias("at")).join(sound, "archive_path")
+    runs = landed.select("archive_path", F.row_number().over(Window.orderBy("at", "archive_path")).alias("run"))  # one row per delivery
+    numbered = trip_member_lines(lines).withColumn("version", F.col("landed_at").cast("timestamp_ntz")).join(runs, "archive_path")
+    typed = type_trips(numbered, keep=["version", "run"]).withColumnRenamed("version", "loaded_at")
+    return typed.select(*TRIPS.columns, "run")
+
+
 def run_changes(folded: DataFrame) -> DataFrame:
     """Per month and run: growth in rows, and rows purged by each rule."""
     changes = folded.select("yyyymm", F.explode("changes").alias("c")).select("yyyymm", "c.*")

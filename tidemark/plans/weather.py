@@ -292,48 +292,18 @@ def weather_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def _doc_order(docs: DataFrame) -> list[dict]:
-    """The documents' keys in fetch order (a run's documents: a handful of rows)."""
-    reason = validate_documents(docs).select("doc_path", "reason")
-    rows = (
-        docs.select("doc_path", "location_id", "fetched_at", "run_date")
-        .join(reason, "doc_path")
-        .orderBy("fetched_at", "doc_path")
-        .collect()
-    )
-    return [r.asDict() for r in rows]
-
-
-def apply_documents(table: MonthTable, docs: DataFrame, ordered: list[dict]) -> list[dict]:
-    """Apply documents in the given order as range replacements; return the refused ones.
+def apply_documents(table: MonthTable, docs: DataFrame) -> None:
+    """Apply documents to the table in fetch order, each as a range replacement, in one rewrite.
 
-    Consecutive documents of different locations form one batch, since
-    per-location bounds make them independent; a second document of the same
-    location starts a new batch.  Each batch deletes, per location, stored
-    rows between its least and greatest hour and appends its rows.
+    What the table holds is older than all of them: a stored hour stays unless some document of its
+    location covers it, and the documents' own hours are those that no later one covers.  Refused
+    documents change nothing.
     """
-    refused = [d for d in ordered if d["reason"] not in (None, "empty")]
-    usable = [d for d in ordered if d["reason"] is None]
-    batches: list[list[dict]] = []
-    for d in usable:
-        if not batches or any(x["location_id"] == d["location_id"] for x in batches[-1]):
-            batches.append([])
-        batches[-1].append(d)
-    for batch in batches:
-        paths = [d["doc_path"] for d in batch]
-        rows = document_rows(docs.where(F.col("doc_path").isin(paths)))
-        bounds = batch_bounds(rows, group=["location_id"]).collect()
-        if not bounds:
-            continue
-        months = month_range(
-            min(b["lo"].year * 100 + b["lo"].month for b in bounds),
-            max(b["hi"].year * 100 + b["hi"].month for b in bounds),
-        )
-        bounds_df = table.spark.createDataFrame(
-            [(b["location_id"], b["lo"], b["hi"]) for b in bounds], "location_id bigint, lo timestamp_ntz, hi timestamp_ntz"
-        )
-        table.replace_range(stored_weather(rows), bounds_df, ["location_id"], months)
-    return refused
+    bounds = batch_bounds(document_rows(docs), group=["location_id", "doc_path"])
+    span = bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if span["lo"] is not None:
+        months = month_range(*(t.year * 100 + t.month for t in span))
+        table.replace_range(weather_history(docs), bounds, ["location_id"], months)
 
 
 def latest_weather_run(spark: SparkSession, folder: str) -> _dt.date:
@@ -347,7 +317,7 @@ def weather_refresh(spark: SparkSession, folder: str, run_date: _dt.date | None
     The table starts empty; every document fetched up to the run's last
     fetch is applied in fetch order.  Documents before the run's first one
     form the history (one pass); the run's documents, and any fetched among
-    them, are applied one batch at a time as partition rewrites.  Refused
+    them, are applied together in one rewrite of the months they touch.  Refused
     documents of the run and its history are listed beside the table, with
     path and reason.
     """
@@ -365,7 +335,7 @@ def weather_refresh(spark: SparkSession, folder: str, run_date: _dt.date | None
     table.append(weather_history(upto.where(before)))
     rejected_documents(upto).write.mode("overwrite").saveAsTable(table.name.replace("raw_weather", "rejected_documents"))
     pending = upto.where(~before)
-    apply_documents(table, pending, _doc_order(pending))
+    apply_documents(table, pending)
     return table.read()
 
 
@@ -376,7 +346,7 @@ def replace_weather_range(spark: SparkSession, folder: str, run_date: _dt.date |
     table = new_weather_table(spark, "weather-replace")
     table.append(weather_history(docs.where(F.col("run_date") < F.lit(run_date))))
     batch = docs.where(F.col("run_date") == F.lit(run_date))
-    apply_documents(table, batch, _doc_order(batch))
+    apply_documents(table, batch)
     return table.read()
 
 

@@ -6,35 +6,36 @@ restarted query continues with the files that landed since.  The trigger
 is ``availableNow`` -- each start processes everything landed so far and
 stops -- which is how a scheduled monthly job runs as a stream.
 
-The stream lists files (``binaryFile``, path only, no content) one file per
-micro-batch, oldest first; the ``foreachBatch`` callback applies that file
-with the batch operators: a trip delivery is appended, merged and purged; a
-weather document is validated and applied as a range replacement.  Both
-callbacks are idempotent, because ``foreachBatch`` may replay a batch after
-a failure: merging a delivery twice keeps the same versions, and replacing
-a range with the same rows twice leaves the same table.  Files that cannot
-be loaded are recorded with the reason, not retried.
+The stream lists files (``binaryFile``, path only, no content), oldest first, up
+to ``FILES`` per micro-batch; the ``foreachBatch`` callback applies them
+together: trip deliveries as a fold over each ride's versions in landing order,
+weather documents as range replacements in fetch order.  Each micro-batch rewrites
+the months it touches once.  Both callbacks are idempotent, because
+``foreachBatch`` may replay a batch after a failure: merging a delivery twice keeps
+the same versions, and replacing a range with the same rows twice leaves the same
+table.  Files that cannot be loaded are recorded with the reason, not retried.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.predicates import is_trip_member
-from tidemark.operators.conform import trip_batch, trip_line_failures
-from tidemark.operators.tables import MonthTable
-from tidemark.plans.quality import merge_and_purge
+from tidemark.operators.conform import load_stamp, trip_batch_months
+from tidemark.operators.tables import MonthTable, layout
+from tidemark.operators.weather import rejected_documents
+from tidemark.plans.trip_ingest import delivery_versions, fold_runs
+from tidemark.plans.weather import apply_documents
+from tidemark.sources.weather_json import read_weather_documents
 
 # The fixed schema of Spark's binary file source; only path and time are selected, so no content is read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-SKIPPED_SCHEMA = "path string, reason string, batch_id bigint, recorded_at timestamp_ntz"
+#: Files applied in one micro-batch; bounds the list of paths on the driver.
+FILES = 1000
 
 
 def landed_file_stream(spark: SparkSession, landing: str, glob: str) -> DataFrame:
-    """Stream of newly landed file paths under ``landing``, one file per micro-batch, oldest first.
+    """Stream of newly landed file paths under ``landing``, oldest first.
 
     The folder must exist when the stream starts; it may be empty.
     """
@@ -43,17 +44,17 @@ def landed_file_stream(spark: SparkSession, landing: str, glob: str) -> DataFram
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", FILES)
         .option("maxFileAge", "36500d")
         .load(landing)
         .select("path", "modificationTime")
     )
 
 
-def _record_skip(spark: SparkSession, table_name: str, path: str, reason: str, batch_id: int) -> None:
-    spark.createDataFrame([(path, reason, int(batch_id), _dt.datetime.now())], SKIPPED_SCHEMA).write.mode(
-        "append"
-    ).saveAsTable(table_name)
+def _record_skips(skipped: DataFrame, table_name: str, batch_id: int) -> None:
+    """Store the ``path`` and ``reason`` of what was not loaded."""
+    stamped = skipped.select("path", "reason", F.lit(int(batch_id)).cast("bigint").alias("batch_id"), load_stamp().alias("recorded_at"))
+    stamped.write.mode("append").saveAsTable(table_name)
 
 
 def _paths(batch: DataFrame) -> list[str]:
@@ -74,27 +75,30 @@ class TripStream:
     def _first_batch(self, spark: SparkSession) -> bool:
         return not spark.catalog.tableExists(self.merged_marker)
 
-    def apply_file(self, spark: SparkSession, path: str, batch_id: int) -> None:
-        lines = spark.read.parquet(path)
-        trips = lines.where(is_trip_member("member"))
-        if trips.limit(1).count() == 0:
-            _record_skip(spark, self.skipped, path, "no_csv_members", batch_id)
-            return
-        if not trip_line_failures(trips).isEmpty():
-            _record_skip(spark, self.skipped, path, "malformed values", batch_id)
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.table.spark  # the batch has a session of its own, with other settings
+        lines = spark.read.parquet(*_paths(batch))
+        state = trip_batch_months(lines).groupBy("archive_path").agg(F.max("failed").alias("failed"))
+        state = lines.select("archive_path").distinct().join(state, "archive_path", "left")
+        reason = F.when(F.col("failed").isNull(), "no_csv_members").when(F.col("failed"), "malformed values")
+        _record_skips(state.select(F.col("archive_path").alias("path"), reason.alias("reason")).dropna(), self.skipped, batch_id)
+
+        versions = delivery_versions(lines)
+        months = {r["yyyymm"] for r in versions.select("yyyymm").distinct().collect()}
+        if not months:
             return
-        batch = trip_batch(trips, loaded_at="landed_at")
-        months = None if self._first_batch(spark) else []
-        merge_and_purge(self.table, months=months, extra=batch, stage=f"{self.table.name}_stream_stage")
-        if self._first_batch(spark):
+        # The first deliveries are merged with what was stored before, which may never have been merged.
+        first = self._first_batch(spark)
+        months |= set(self.table.months()) if first else set()
+        stored = self.table.read(months).withColumn("run", F.lit(1 if first else 0))
+        stage = f"{self.table.name}_stream_stage"
+        folded = fold_runs(stored.unionByName(versions)).where("kept").drop("kept", "changes")
+        layout(folded, self.table.spec).write.mode("overwrite").partitionBy("yyyymm").saveAsTable(stage)
+        self.table.rewrite_months(spark.table(stage), months)
+        spark.sql(f"DROP TABLE {stage}")
+        if first:
             spark.createDataFrame([(int(batch_id),)], "first_batch bigint").write.saveAsTable(self.merged_marker)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        for path in _paths(batch):
-            self.apply_file(spark, path, batch_id)
-        spark.catalog.refreshTable(self.table.name)
-
     def run_available(self) -> None:
         """Process every file landed so far, then stop (one scheduled run)."""
         spark = self.table.spark
@@ -110,7 +114,7 @@ class TripStream:
 
 
 class WeatherStream:
-    """Applies each landed weather document file, one per micro-batch, as a range replacement."""
+    """Applies landed weather document files as range replacements."""
 
     def __init__(self, table: MonthTable, landing: str, checkpoint: str, glob: str = "*.json"):
         self.table = table
@@ -119,25 +123,10 @@ class WeatherStream:
         self.glob = glob
         self.skipped = f"{table.name}_rejected_documents"
 
-    def apply_file(self, spark: SparkSession, path: str, batch_id: int) -> None:
-        from tidemark.operators.weather import validation_reason
-        from tidemark.plans.weather import apply_documents
-        from tidemark.sources.weather_json import read_weather_documents
-
-        doc = read_weather_documents(spark, path).withColumn("doc_path", F.lit(path))
-        info = doc.select("doc_path", "location_id", "fetched_at", "run_date", validation_reason().alias("reason")).collect()
-        for r in info:
-            d = r.asDict()
-            if d["reason"] not in (None, "empty"):
-                _record_skip(spark, self.skipped, path, d["reason"], batch_id)
-                continue
-            apply_documents(self.table, doc, [d])
-
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        for path in _paths(batch):
-            self.apply_file(spark, path, batch_id)
-        spark.catalog.refreshTable(self.table.name)
+        docs = read_weather_documents(self.table.spark, _paths(batch))
+        _record_skips(rejected_documents(docs).withColumnRenamed("doc_path", "path"), self.skipped, batch_id)
+        apply_documents(self.table, docs)
 
     def run_available(self) -> None:
         """Process every document landed so far, in landing order, then stop."""
