@@ -64,6 +64,14 @@ def test_near_duplicates_lose_no_link(docs, texts):
     assert got == {i: (root[i], len(links[i])) for i in range(len(sets))}
 
 
+def test_links_do_not_depend_on_how_groups_are_cut(docs, monkeypatch):
+    """Blocks far smaller than the largest group: its rows meet in several tasks."""
+    whole = sorted(map(tuple, ngram_join.similar_groups(docs).collect()))
+    monkeypatch.setattr(ngram_join, "BLOCK", 16)
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 3000)
+    assert sorted(map(tuple, ngram_join.similar_groups(docs).collect())) == whole
+
+
 def test_repeated_lines_equal_brute_force(docs, texts):
     seen, want = [], set()
     for i, t in enumerate(texts):
