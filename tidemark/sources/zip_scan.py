@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,6 +114,14 @@ def refused_archives(spark: SparkSession, paths: Sequence[str] | str, glob: str
     return found.select("archive", F.lit("no trip CSV member").alias("error"))
 
 
+def dealt_by_size(members: DataFrame, tasks: int) -> DataFrame:
+    """Members over ``tasks`` partitions: the largest first, one each, then back in the opposite order, and so on."""
+    place = F.row_number().over(Window.orderBy(F.desc("member_bytes"), "archive", "member")) - 1  # one row per member
+    across = place % tasks
+    task = F.when(F.floor(place / tasks) % 2 == 0, across).otherwise(tasks - 1 - across)
+    return members.withColumn("task", task.cast("int")).repartitionById(tasks, "task").drop("task")
+
+
 def read_trip_archives(
     spark: SparkSession,
     paths: Sequence[str] | str,
@@ -127,11 +135,10 @@ def read_trip_archives(
     with no matching entry gives no rows; :func:`refused_archives` lists it.
     """
     entries = list_archive_entries(spark, paths, glob)
-    members = entries.where(is_trip_member("member")).select("archive", "member")
-    # Several partitions per core, so that large members seldom share a task.
+    members = entries.where(is_trip_member("member")).select("archive", "member", "member_bytes")
     n = 4 * max(1, spark.sparkContext.defaultParallelism)
     schema = T.StructType(
         [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()), T.StructField("line_no", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in columns]
     )
-    return members.repartition(n, "archive", "member").mapInArrow(_member_reader(list(columns)), schema)
+    return dealt_by_size(members, n).mapInArrow(_member_reader(list(columns)), schema)
