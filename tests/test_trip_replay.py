@@ -52,7 +52,7 @@ def brute_force_replay(folder: str):
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
     con.execute("CREATE TABLE t AS SELECT * FROM trip_store")
-    merged_sql = maintenance._MERGED_STORE_SQL.replace("FROM trip_store", "FROM t")
+    merged_sql = maintenance.MERGED_STORE_SQL.replace("FROM trip_store", "FROM t")
     typed_sql = trips.TYPED_TRIPS_MILLIS_SQL.replace("SELECT archive_path, member,", "SELECT archive_path, member, landed_at,")
     runs = con.execute(
         "SELECT run_id, run_date, requested_at FROM run_requests WHERE job = 'trip_ingest' ORDER BY requested_at, run_id"

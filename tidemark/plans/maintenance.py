@@ -44,7 +44,7 @@ def delivery_batch(spark: SparkSession, folder: str, archive_path: str) -> DataF
 
 # The stored table merged to one row per (yyyymm, ride_id): the greatest
 # loaded_at, ties to the greatest remaining columns in table order.
-_MERGED_STORE_SQL = """
+MERGED_STORE_SQL = """
 WITH merged AS (
   SELECT * FROM trip_store
   QUALIFY row_number() OVER (
@@ -87,7 +87,7 @@ SELECT *, CAST(year(started_at) * 100 + month(started_at) AS INT) AS yyyymm FROM
 # Rewriting the layout changes no row.
 SORTED_MONTH_LAYOUT_SQL = "SELECT * FROM trip_store"
 
-MATERIALIZE_LAYERS_SQL = _MERGED_STORE_SQL + """,
+MATERIALIZE_LAYERS_SQL = MERGED_STORE_SQL + """,
 silver AS (SELECT * FROM merged WHERE ride_id <> '' AND end_station_id <> '')
 SELECT 'bronze' AS layer, 'trips' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM trip_store
 UNION ALL
@@ -145,15 +145,15 @@ def sorted_month_layout(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-PURGE_MISSING_RIDE_ID_SQL = _MERGED_STORE_SQL + """
+PURGE_MISSING_RIDE_ID_SQL = MERGED_STORE_SQL + """
 SELECT * FROM merged WHERE coalesce(ride_id, '') <> ''
 """
 
-PURGE_MISSING_END_STATION_SQL = _MERGED_STORE_SQL + """
+PURGE_MISSING_END_STATION_SQL = MERGED_STORE_SQL + """
 SELECT * FROM merged WHERE coalesce(end_station_id, '') <> ''
 """
 
-TRIP_QUALITY_PURGE_SQL = _MERGED_STORE_SQL + """
+TRIP_QUALITY_PURGE_SQL = MERGED_STORE_SQL + """
 SELECT * FROM merged WHERE coalesce(ride_id, '') <> '' AND coalesce(end_station_id, '') <> ''
 """
 

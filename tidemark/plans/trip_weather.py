@@ -53,12 +53,11 @@ def trip_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return per_month.withColumn("share_with_weather", F.col("n_with_weather") / F.col("n_trips"))
 
 
-def hourly_rides_with_weather(spark: SparkSession, folder: str, layer: str = "gold") -> DataFrame:
+def hourly_rides(spark: SparkSession, folder: str) -> DataFrame:
     """Rides started per weather location and GMT hour, beside that hour's readings.
 
     Trips are merged and purged first, and those without a start point left out.  Hours with weather
-    but no ride count zero; hours with rides but no weather have null readings.  The result is stored
-    as a table of the ``layer`` database.
+    but no ride count zero; hours with rides but no weather have null readings.
     """
     docs = weather_documents(spark, folder, "area_weather_docs")
     trips = merged_trips(stored_trips(spark, folder)).where(failed_rule().isNull())
@@ -68,9 +67,13 @@ def hourly_rides_with_weather(spark: SparkSession, folder: str, layer: str = "go
         F.count("*").alias("rides")
     )
     hourly = weather_history(docs).select("location_id", "observation_time", *WEATHER_READINGS)
-    out = hourly.join(rides, ["location_id", "observation_time"], "full").select(
+    return hourly.join(rides, ["location_id", "observation_time"], "full").select(
         "location_id", "observation_time", F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides"), *WEATHER_READINGS
     )
+
+
+def hourly_rides_with_weather(spark: SparkSession, folder: str, layer: str = "gold") -> DataFrame:
+    """Store :func:`hourly_rides` as a table of the ``layer`` database and return the table."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{new_workspace(spark, 'layers')}/{layer}.db'")
-    out.write.mode("overwrite").saveAsTable(f"{layer}.hourly_rides_with_weather")
+    hourly_rides(spark, folder).write.mode("overwrite").saveAsTable(f"{layer}.hourly_rides_with_weather")
     return spark.table(f"{layer}.hourly_rides_with_weather")
