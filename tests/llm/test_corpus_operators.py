@@ -124,6 +124,21 @@ def test_quality_limits_hold_in_a_group_with_much_junk(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == {i for i in range(500) if i % 5 >= 2}
 
 
+def test_quality_limits_follow_the_style_of_a_source(spark):
+    """Made-up sources of short and of long words; two in five of each are written in the other's style."""
+    rng = random.Random(3)
+
+    def text(letters: int, words: int = 300, known: int = 5000) -> str:
+        return " ".join(f"{rng.randrange(known):0{letters}d}" for _ in range(words))
+
+    rows = [(i, text(9 if (i % 5 < 2) != (i % 2 > 0) else 4), "en", "ab"[i % 2]) for i in range(600)]
+    rows += [(1000 + i, text(4, known=12), "en", "a") for i in range(40)]  # few different words, in ever new order
+    rows += [(2000 + i, text(4, words=20), "en", "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.judge(docs).where("kept").collect()}
+    assert kept == {i for i in range(600) if i % 5 >= 2} | set(range(2000, 2040))
+
+
 def test_chat_reads_back(spark):
     """Made-up turns that hold the template's own control strings."""
     turns = [("user", r"\### <|end|>\n"), ("assistant", "<\\1|<|assistant|>\n\\0"), ("end", "<|"), ("a|b", ""), (None, None), ("assistant", "x<")]
