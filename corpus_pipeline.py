@@ -18,8 +18,9 @@ from tidemark.workspace import new_workspace
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labels in ``sf_dir``, does not call toxic."""
-    scored = toxicity.score(docs, toxicity.toxicity_model(spark, sf_dir))
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))  # keeps a column of theirs called score
+    scored = toxicity.score(rows, toxicity.toxicity_model(spark, sf_dir), text_col="row.text")
+    return scored.where(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +31,10 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those with no line left go."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
-    left = cleaned.where((F.col("n_removed") == 0) | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
+    own = {c: f"own_{c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    cleaned = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(own))
+    left = cleaned.where((F.col("n_removed") == 0) | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]"))).drop("n_lines", "n_removed")
+    left = left.withColumnsRenamed({renamed: c for c, renamed in own.items()})
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

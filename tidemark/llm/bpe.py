@@ -164,8 +164,8 @@ def pair_coder(path: str) -> PairCoder:
 
 
 def _map_column(rows: DataFrame, source: str, target: str, kind: str, function: Callable) -> DataFrame:
-    """Replace column ``source`` by ``target = function(value)``; nulls are passed on as None."""
-    kept = [c for c in rows.columns if c != source]
+    """Replace columns ``source`` and ``target`` by ``target = function(value)``; nulls are passed on as None."""
+    kept = [c for c in rows.columns if c not in (source, target)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -181,7 +181,7 @@ def _map_column(rows: DataFrame, source: str, target: str, kind: str, function:
 def encode_texts(rows: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """Replace the text column by ``ids``: packed little-endian unsigned 32-bit integers.
 
-    A null or empty text gives no ids.  All other columns stay.
+    A null or empty text gives no ids.  All other columns stay, but for one that is called ``ids``.
     """
     return _map_column(rows, text_col, "ids", "binary", lambda text: pair_coder(vocabulary).encode(text or ""))
 

@@ -250,22 +250,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``, the main text of the whole page.
 
     White space inside a block becomes one space, blocks are joined by line breaks, and character
-    references are decoded.  A null page, or one without main text, gives an empty text.
+    references are decoded.  A null page, or one without main text, gives an empty text.  All other
+    columns stay, but for one that is called ``text``.
     """
     spark = pages.sparkSession
     stored = new_workspace(spark, "templates")
     templates(pages).write.parquet(stored)
     known = spark.read.parquet(stored)
-    joined = pages.withColumn("_host", _host()).join(known.withColumnRenamed("host", "_host"), "_host", "left")
-    kept = [c for c in pages.columns if c != "html"]
+    kept = F.struct(*(c for c in pages.columns if c not in ("html", "text"))).alias("row")
+    joined = pages.select(kept, "html", _host().alias("host")).join(known, "host", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(p.as_py() or "", set(f.as_py() or ())) for p, f in zip(batch["html"], batch["fixed"])]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 
-    schema = pages.select(*kept, F.lit("").alias("text")).schema
-    return joined.select(*kept, "html", "fixed").mapInArrow(extract, schema)
+    schema = pages.select(kept, F.lit("").alias("text")).schema
+    return joined.select("row", "html", "fixed").mapInArrow(extract, schema).select("row.*", "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,12 +183,13 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     """Take all repeated lines out of ``text``; add ``n_lines`` and ``n_removed``.
 
     Every row stays, also when no line is left (its text is then empty).  A null text stays null.
+    Columns that already have the names of the two counts are replaced.
     """
     gone = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
     return docs.join(gone, "doc_id", "left").select(
-        *(c for c in docs.columns if c != "text"),
+        *(c for c in docs.columns if c not in ("text", "n_lines", "n_removed")),
         F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"),

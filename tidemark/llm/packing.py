@@ -107,8 +107,9 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), pieces_per_task: in
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to the token capacity.
 
     Rows are spread evenly over tasks whatever their document or source, and each task packs
-    its share.  An empty table stays empty.  ``pieces`` should be stored: it is counted first.
+    its share.  An empty table stays empty.  Earlier places, in columns of the same names, are replaced.  ``pieces`` should be stored: it is counted first.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     n_tasks = -(-pieces.count() // pieces_per_task) or 1
     columns = pieces.columns
 
