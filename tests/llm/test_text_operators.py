@@ -155,6 +155,20 @@ GRANT = """/*
     (GRANT.replace("\n *", ""), ["MIT"]),
     ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
      "License. Software distributed under the License is distributed on an \"AS IS\" BASIS.", ["Apache-2.0"]),
+    ("This program is licensed under the Eclipse Public License v2.0 or the Boost Software License - Version 1.0.", ["EPL-2.0", "BSL-1.0"]),
+    ("Licensed under the SIL Open Font License, Version 1.1. Data under the Open Database License (ODbL) v1.0.", ["OFL-1.1", "ODbL-1.0"]),
+    ("You can redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software "
+     "Foundation; either version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+    ("GNU Affero General Public License, version 3.", ["AGPL-3.0-only"]),
+    ("GNU Free Documentation License, Version 1.3 or any later version.", ["GFDL-1.3-or-later"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("1. The origin of this software must not be misrepresented; you must not claim it. 2. Altered source versions must be "
+     "plainly marked as such.", ["Zlib"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", ["0BSD"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice appears in all copies.", ["ISC"]),
+    (GRANT.replace("*/", "* The Software shall be used for Good, not Evil. */"), ["JSON"]),
+    ("An artistic licence taken, an open database of 3 things.", []),
     ("A driving licence is needed. No more.", []),
     ("", []),
 ])
@@ -162,6 +176,15 @@ def test_licences_by_rule(text, licenses):
     assert license_scan.licenses_of([(n, v) for n, v, _, _ in license_scan.known_sentences(text)]) == licenses
 
 
+def test_licences_of_a_table(spark):
+    rows = [(1, "SPDX-License-Identifier: MIT\nThis file is under the Artistic License 2.0.", 5), (2, None, 5), (3, "", 5), (1, "No more.", 5)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, licenses int")).collect()
+    assert sorted((r.doc_id, r.licenses) for r in found) == [(1, []), (1, ["MIT", "Artistic-2.0"]), (2, []), (3, [])]
+    spans = next(r.sentences for r in found if len(r.licenses) == 2)
+    assert [(s.sentence, rows[0][1][s.start : s.end][:4]) for s in spans] == [("spdx", "SPDX"), ("Artistic", "SPDX")]
+    assert license_scan.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_counts_equal_a_plain_count(spark):
     texts = [*ODD, None, "a b c d e f g h " * 5 + "z", "l1 x\nl1 x\n\n\nl1 x", "# $5 <b> | " * 20, " ".join(map(str, range(50))) + " 0 1 2 3 4 5 6 7"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
