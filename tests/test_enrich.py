@@ -6,7 +6,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-from tidemark.operators.enrich import attach_hourly_weather, nearest_locations
+from tidemark.operators.enrich import attach_hourly_weather, near_locations, nearest_locations
 
 LOCATIONS = [(1, 40.70, -74.00), (2, 40.80, -73.90), (3, 40.72, -74.05)]
 
@@ -32,6 +32,15 @@ def test_nearest_location_matches_brute_force_among_many(spark):
     assert got == want
 
 
+def test_points_of_a_square_share_a_short_list_of_locations(spark):
+    """Made-up city: 400 locations 5 km apart and 2,000 points in four squares; points don't meet all locations."""
+    places = [(i, 40 + i // 20 * 0.05, -75 + i % 20 * 0.06) for i in range(400)]
+    points = spark.range(2000).selectExpr("40.5001 + id % 2 * 0.1 + id * 0.000002 AS lat", "-74.4999 + id % 4 div 2 * 0.1 + id * 0.000002 AS lng")
+    lists = [r["near"] for r in near_locations(points, _located(spark, places)).collect()]
+    assert len(lists) == 4
+    assert all(1 <= len(near) <= 4 for near in lists)
+
+
 def test_every_trip_kept_once_with_its_start_hour(spark):
     trips = spark.createDataFrame(
         [
