@@ -320,12 +320,23 @@ def fold_runs(versions: DataFrame) -> DataFrame:
     )
 
 
-def delivery_versions(lines: DataFrame) -> DataFrame:
-    """Typed trips of all deliveries without malformed values, for ``fold_runs``: each delivery is a run, by landing time."""
-    sound = trip_batch_months(lines).groupBy("archive_path").agg(F.max("failed").alias("failed")).where("NOT failed")
-    landed = lines.groupBy("archive_path").agg(F.max("landed_at").alias("at")).join(sound, "archive_path")
-    runs = landed.select("archive_path", F.row_number().over(Window.orderBy("at", "archive_path")).alias("run"))  # one row per delivery
-    numbered = trip_member_lines(lines).withColumn("version", F.col("landed_at").cast("timestamp_ntz")).join(runs, "archive_path")
+def delivery_states(lines: DataFrame) -> DataFrame:
+    """Per delivery: when it landed (``at``), whether a trip line is malformed (``failed``) and the ``months`` of its trips.
+
+    The last two are null for a delivery without trip lines.
+    """
+    checked = trip_batch_months(lines).groupBy("archive_path").agg(F.max("failed").alias("failed"), F.collect_set("yyyymm").alias("months"))
+    return lines.groupBy("archive_path").agg(F.max("landed_at").alias("at")).join(checked, "archive_path", "left")
+
+
+def delivery_versions(lines: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """Typed trips of all deliveries without malformed values, for ``fold_runs``: each delivery is a run, by landing time.
+
+    ``states`` are the deliveries' :func:`delivery_states`, if they are known already.
+    """
+    sound = (delivery_states(lines) if states is None else states).where("NOT failed")
+    runs = sound.select("archive_path", F.row_number().over(Window.orderBy("at", "archive_path")).alias("run"))
+    numbered = trip_member_lines(lines).withColumn("version", F.col("landed_at").cast("timestamp_ntz")).join(F.broadcast(runs), "archive_path")  # a row per delivery
     typed = type_trips(numbered, keep=["version", "run"]).withColumnRenamed("version", "loaded_at")
     return typed.select(*TRIPS.columns, "run")
 

@@ -21,10 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.conform import load_stamp, trip_batch_months
+from tidemark.operators.conform import load_stamp
 from tidemark.operators.tables import MonthTable, layout
 from tidemark.operators.weather import rejected_documents
-from tidemark.plans.trip_ingest import delivery_versions, fold_runs
+from tidemark.plans.trip_ingest import delivery_states, delivery_versions, fold_runs
 from tidemark.plans.weather import apply_documents
 from tidemark.sources.weather_json import read_weather_documents
 
@@ -78,13 +78,15 @@ class TripStream:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.table.spark  # the batch has a session of its own, with other settings
         lines = spark.read.parquet(*_paths(batch))
-        state = trip_batch_months(lines).groupBy("archive_path").agg(F.max("failed").alias("failed"))
-        state = lines.select("archive_path").distinct().join(state, "archive_path", "left")
+        # The lines are checked once; what is known of each delivery is a row per file.
+        states = delivery_states(lines)
+        found = states.collect()
+        states = spark.createDataFrame(found, states.schema)
         reason = F.when(F.col("failed").isNull(), "no_csv_members").when(F.col("failed"), "malformed values")
-        _record_skips(state.select(F.col("archive_path").alias("path"), reason.alias("reason")).dropna(), self.skipped, batch_id)
+        _record_skips(states.select(F.col("archive_path").alias("path"), reason.alias("reason")).dropna(), self.skipped, batch_id)
 
-        versions = delivery_versions(lines)
-        months = {r["yyyymm"] for r in versions.select("yyyymm").distinct().collect()}
+        versions = delivery_versions(lines, states)
+        months = {month for r in found if r["failed"] is False for month in r["months"]}
         if not months:
             return
         # The first deliveries are merged with what was stored before, which may never have been merged.
