@@ -85,6 +85,20 @@ def test_repeated_lines_equal_brute_force(docs, texts):
     assert len(cleaned) == len(texts) and cleaned[0].text is None and cleaned[8].text == "the" and cleaned[8].n_removed == 2
 
 
+def test_long_lines_without_a_match_are_seldom_compared(spark, monkeypatch):
+    draw = random.Random(5)  # made-up lines that share about a tenth of their words
+    rows = [(i, " ".join(f"w{w}" for w in draw.sample(range(1500), 150))) for i in range(60)]
+    compared, verified = [], line_dedup._verified
+
+    def counted(docs, lines, pairs, *rest):
+        compared.append(pairs.count())
+        return verified(docs, lines, pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    assert line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert compared[-1] < 60 * 59 / 2 / 10
+
+
 def test_exact_copies(docs, texts):
     folded = [(t or "").translate(FOLD) for t in texts]
     got = {r.id: (r.keep_id, r.group_size) for r in exact_dedup.find_copies(docs.drop("id")).collect()}

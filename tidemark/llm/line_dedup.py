@@ -24,6 +24,7 @@ from tidemark.workspace import new_workspace
 
 THRESHOLD = 0.8
 SPACES = r"[\x20\x09-\x0D]+"
+NO_SPACE = r"[^\x20\x09-\x0D]"
 #: Words are counted in so many buckets, which bounds the table that every task gets (one byte each).
 BUCKET_BITS = 18
 #: Parities of 64 bits each (a power of two) on which candidates are compared before their words are moved.
@@ -56,12 +57,15 @@ def ordered_words(line: Column, levels: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(F.transform(_words(line), lambda w: F.xxhash64(w)), number)))
 
 
-def _may_match(a: str, b: str, threshold: float) -> Column:
-    """Necessary conditions on lengths and on the parity of word hashes; they lose no match."""
+def _may_match(a: str, b: str, threshold: float, apart: Column | int = 0) -> Column:
+    """Necessary conditions on lengths and on the parity of word hashes; they lose no match.
+
+    ``apart`` counts words that are known to differ and are not in the parities.
+    """
     n, m = F.abs(f"{a}.n"), F.abs(f"{b}.n")
     differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     most = (n + m) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    return (n >= m * threshold - 1e-6) & (m >= n * threshold - 1e-6) & (differing <= most)
+    return (n >= m * threshold - 1e-6) & (m >= n * threshold - 1e-6) & (differing + apart <= most)
 
 
 def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: float, folder: str) -> DataFrame:
@@ -107,11 +111,12 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     docs = docs.select("doc_id", "text").where("text is not null")
     levels = word_levels(docs)
 
-    exploded = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    # Blank lines are told by their text: a condition on the words would work them out a second time.
+    exploded = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(NO_SPACE))
     sets = exploded.select("doc_id", "line", ordered_words(F.col("content"), levels).alias("words"))
     n = F.size("words")
     prefix = (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")
-    sets.where(n > 0).select(
+    sets.select(
         "doc_id",
         "line",
         F.xxhash64("words").alias("key"),
@@ -144,14 +149,18 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     known = copies.join(removed.select("key", F.lit(True).alias("gone")), "key", "full")
     marked = every.join(known, "key", "left").where(is_first)
     n = F.when(F.col("gone"), -F.col("n")).otherwise(F.col("n"))
-    postings = marked.select("key", n.alias("n"), "parity", F.col("doc_id").alias("at"), F.posexplode("rarest").alias("place", "word"))
+    ready = marked.select("key", n.alias("n"), F.col("doc_id").alias("at"), _parities().alias("parities"), "rarest")  # once per line
+    placed = ready.select("key", "n", "at", "parities", F.posexplode("rarest").alias("place", "word"))
+    postings = placed.select("key", "n", "at", "place", "word", F.get("parities", F.col("place")).alias("parity"))
     a, b = postings.alias("a"), postings.alias("b")
     # The shared words still possible from this place on must suffice.
     room = F.least(F.col("a.n") - F.col("a.place"), F.abs("b.n") - F.col("b.place"))
     enough = room >= (F.abs("a.n") + F.abs("b.n")) * (threshold / (1 + threshold)) - 1e-6
     maybe_earlier = (F.col("a.at") >= F.col("b.at")) & (F.col("a.key") != F.col("b.key"))
     same_word = F.col("a.word") == F.col("b.word")
-    met = a.join(b, same_word & maybe_earlier & enough & _may_match("a", "b", threshold))
+    # At the rarest word that two lines share, all words before it differ; the parities cover the rest.
+    before = F.col("a.place") + F.col("b.place")
+    met = a.join(b, same_word & maybe_earlier & enough & _may_match("a", "b", threshold, before))
     pairs = met.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
     _verified(docs, lines, pairs, threshold, f"{folder}/2").write.parquet(f"{folder}/removed/step=2")
 
@@ -165,6 +174,11 @@ def _smallest() -> Column:
     return F.array_min(F.transform("words", lambda w: w.bitwiseAND(F.lit((1 << 56) - 1))))
 
 
+def _parities() -> Column:
+    """Parity of a line's words from each of its rarest words on."""
+    return F.aggregate("rarest", F.array("parity"), lambda found, w: F.array_append(found, F.element_at(found, -1).bitwiseXOR(_power(w))))
+
+
 def _lanes() -> Column:
     """Parity of the hashes in ``words``, in several lanes of 64 bits."""
 
