@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,16 @@ def test_learner_finds_the_telling_word():
     assert np.count_nonzero(weights) < 3000
 
 
+def test_learner_keeps_examples_in_short_form():
+    how = toxicity.Training(bits=16, steps=1, least_passes=1)
+    texts = (np.arange(i % 7, 1 << 16) for i in range(100))  # 52 MB if all were kept as they come
+    tracemalloc.start()
+    toxicity.learn(texts, np.arange(100) % 2, how)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 35e6
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body><header>Site</header>
 <nav><a href="/">home</a></nav><div id="cookie-notice">We use cookies</div><main><article><header><h1>One &amp; two</h1></header>
 <p>First <b>bold</b>&nbsp;words<br>go on<p>Second</p><aside>aside</aside><form><p>Sign up</form><!-- <p>no</p> -->

@@ -8,11 +8,10 @@ Features are the presence of words, word pairs and pairs that skip one word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +67,18 @@ def _weights(z: np.ndarray, n: np.ndarray, how: Training) -> np.ndarray:
     return np.where(np.abs(z) <= how.l1, 0.0, shrunk / ((how.beta + np.sqrt(n)) / how.rate + how.l2))
 
 
-def learn(examples: list[np.ndarray], labels: np.ndarray, how: Training) -> np.ndarray:
-    """Weights of all features, the constant term last, after a few passes over the examples."""
+def learn(examples: Iterable[np.ndarray], labels: np.ndarray, how: Training) -> np.ndarray:
+    """Weights of all features, the constant term last, after a few passes over the examples.
+
+    Examples are taken one by one and kept in short form.
+    """
     size = 1 << how.bits
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     order = np.random.default_rng(7)
-    examples = [np.append(np.unique(x), size) for x in examples]
+    examples = [np.append(np.unique(x), size).astype(np.int32) for x in examples]
     for _ in range(max(how.least_passes, min(100, how.steps // max(1, len(examples))))):
         for i in order.permutation(len(examples)):
-            x = examples[i]
+            x = examples[i].astype(np.int64)
             zx, nx = z[x], n[x]
             w = _weights(zx, nx, how)
             w[-1] = -zx[-1] / ((how.beta + np.sqrt(nx[-1])) / how.rate)  # the constant is not shrunk
@@ -105,14 +107,15 @@ def train(labelled: DataFrame, how: Training = Training(), max_examples: int = M
     chosen = labelled.where(F.pmod("h", F.lit(1_000_000)) < round(share * 1_000_000))
     dealt = chosen.withColumn("shard", F.pmod(F.shiftright("h", 20), F.lit(shards)))
 
-    def fit(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("h")
-        examples = [features(words, how.bits) for words in _texts_of(pa.array(shard["text"], pa.large_string()))]
-        weights = learn(examples, shard["label"].to_numpy(float), how)
+    def fit(shard: pa.Table) -> pa.Table:
+        order = np.argsort(shard["h"].to_numpy())
+        labels = shard["label"].to_numpy()[order].astype(float)
+        few = (shard["text"].take(pa.array(order[i : i + 256])).combine_chunks() for i in range(0, len(order), 256))
+        weights = learn((features(words, how.bits) for texts in few for words in _texts_of(texts)), labels, how)
         at = np.flatnonzero(weights)
-        return pd.DataFrame({"feature": at, "weight": weights[at]})
+        return pa.table({"feature": at, "weight": weights[at]})
 
-    found = dealt.groupBy("shard").applyInPandas(fit, "feature long, weight double")
+    found = dealt.groupBy("shard").applyInArrow(fit, "feature long, weight double")
     rows = found.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toPandas().sort_values("feature")
     return rows["feature"].to_numpy(np.int64), rows["weight"].to_numpy(float)
 
