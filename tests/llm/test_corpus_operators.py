@@ -99,6 +99,26 @@ def test_long_lines_without_a_match_are_seldom_compared(spark, monkeypatch):
     assert compared[-1] < 60 * 59 / 2 / 10
 
 
+def test_large_groups_of_near_copies_are_compared_once_a_line(spark, monkeypatch):
+    draw = random.Random(8)  # made-up lines: near copies of one another, each with two words of its own
+    base = [f"w{i}" for i in range(40)]
+    rows = []
+    for i in range(300):
+        line = base.copy()
+        for at in draw.sample(range(40), 2):
+            line[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(line)))
+    compared, matches = [], line_dedup._matches
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return matches(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_matches", counted)
+    assert line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 299
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_exact_copies(docs, texts):
     folded = [(t or "").translate(FOLD) for t in texts]
     got = {r.id: (r.keep_id, r.group_size) for r in exact_dedup.find_copies(docs.drop("id")).collect()}

@@ -7,18 +7,22 @@ with lengths that leave room for enough common words.  Only such pairs are
 verified on their words.
 
 Large groups of near copies would make a pair for every two of their lines.  So
-each line is first compared with the earliest line that has the same smallest
-word hash, which removes nearly all of such a group; the join takes the rest.
+each line is first compared with the earliest lines that have the same smallest or
+the same largest word hash, which removes nearly all of such a group; the join
+takes the rest.
 
 Everything is built from Spark's own column functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.lookup import byte_table, look_up, may_be_in
+from tidemark.llm.lookup import byte_table, may_be_in
 from tidemark.sources.tables import read_input
 from tidemark.workspace import new_workspace
 
@@ -32,7 +36,9 @@ LANES = 4
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, SPACES), "")
+    """Words of a line.  Plain spaces are nearly always all there is, and far cheaper to split at."""
+    others = reduce(or_, (F.contains(line, F.lit(c)) for c in "\t\v\f\r"))
+    return F.array_remove(F.when(others, F.split(line, SPACES)).otherwise(F.split(line, " ")), "")
 
 
 def _bucket(word_hash: Column) -> Column:
@@ -43,18 +49,29 @@ def word_levels(docs: DataFrame) -> Column:
     """How common words are, by bucket of their hash, as the logarithm of the bucket's count."""
     words = docs.select(F.explode(F.split("text", SPACES)).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("slot")).count()
-    return F.lit(byte_table(counts.select("slot", (1 + F.log2("count")).cast("int").alias("value")), 1 << BUCKET_BITS))
+    table = byte_table(counts.select("slot", (1 + F.log2("count")).cast("int").alias("value")), 1 << BUCKET_BITS)
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<tinyint>")
+
+
+def word_hashes(line: Column) -> Column:
+    """Hashes of the distinct words of a line."""
+    return F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
 
 
-def ordered_words(line: Column, levels: Column) -> Column:
-    """Distinct words of a line as numbers that sort from rare to common."""
+def from_rare_to_common(hashes: Column, levels: Column) -> Column:
+    """Word hashes as numbers that sort from rare to common."""
     low = (1 << 56) - 1
 
     def number(word: Column) -> Column:
-        level = look_up(levels, _bucket(word)).cast("long")
+        level = F.coalesce(F.get(levels, _bucket(word)), F.lit(0)).cast("long")
         return F.shiftleft(level, 56).bitwiseOR(word.bitwiseAND(F.lit(low)))
 
-    return F.sort_array(F.array_distinct(F.transform(F.transform(_words(line), lambda w: F.xxhash64(w)), number)))
+    return F.sort_array(F.transform(hashes, number))
+
+
+def _differing(a: str, b: str) -> Column:
+    """The parities of two lines show so many words that only one of them has."""
+    return F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
 
 
 def _may_match(a: str, b: str, threshold: float, apart: Column | int = 0) -> Column:
@@ -63,13 +80,16 @@ def _may_match(a: str, b: str, threshold: float, apart: Column | int = 0) -> Col
     ``apart`` counts words that are known to differ and are not in the parities.
     """
     n, m = F.abs(f"{a}.n"), F.abs(f"{b}.n")
-    differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     most = (n + m) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    return (n >= m * threshold - 1e-6) & (m >= n * threshold - 1e-6) & (differing + apart <= most)
+    return (n >= m * threshold - 1e-6) & (m >= n * threshold - 1e-6) & (_differing(a, b) + apart <= most)
 
 
 def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """Keys of the later lines of the pairs whose word sets reach the threshold."""
+    """Keys of the later lines of the pairs whose word sets reach the threshold.
+
+    One match is enough, so each line is first compared with the one that seems closest (least
+    ``apart``), and with its others only if that is no match.
+    """
     spark = docs.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
@@ -80,12 +100,21 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: fl
 
     per_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "line")).alias("at"))
     found = may_be_in(docs, places, "doc_id").join(per_doc, "doc_id").select("doc_id", F.split("text", "\n").alias("all"), F.explode("at").alias("at"))
-    hashed = F.array_distinct(F.transform(_words(F.get("all", F.col("at.line"))), lambda w: F.xxhash64(w)))
-    place = F.struct("doc_id", "at.line")
-    hashes = found.select(F.col("at.key").alias("key"), place.alias("place"), hashed.alias("words"))
+    contents = found.select("at.key", F.struct("doc_id", "at.line").alias("place"), F.get("all", F.col("at.line")).alias("content"))
+    hashes = contents.select("key", "place", word_hashes(F.col("content")).alias("words"))
     hashes.select("*", F.size("words").alias("n"), _lanes().alias("lanes")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
+    closest = pairs.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("e")).select("later", "e.earlier")
+    _matches(closest, words, threshold).write.parquet(f"{folder}/matches/step=1")
+    matched = spark.read.parquet(f"{folder}/matches/step=1").withColumnRenamed("key", "later")
+    others = pairs.join(matched, "later", "left_anti").join(closest, ["later", "earlier"], "left_anti")
+    _matches(others, words, threshold).write.parquet(f"{folder}/matches/step=2")
+    return spark.read.parquet(f"{folder}/matches").select("key")
+
+
+def _matches(pairs: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    """Keys of the later lines of those pairs that reach the threshold, by the words of each line."""
     # One parity per line says little about long lines; a longer one spares moving most of their words.
     marks = words.select("key", F.struct("place", "n", "lanes").alias("m"))
     close = pairs.join(marks.selectExpr("key AS later", "m AS a"), "later").join(marks.selectExpr("key AS earlier", "m AS b"), "earlier")
@@ -113,7 +142,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     # Blank lines are told by their text: a condition on the words would work them out a second time.
     exploded = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(NO_SPACE))
-    sets = exploded.select("doc_id", "line", ordered_words(F.col("content"), levels).alias("words"))
+    hashed = exploded.select("doc_id", "line", word_hashes(F.col("content")).alias("hashes"))
+    ends = F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends")
+    sets = hashed.select("doc_id", "line", ends, from_rare_to_common(F.col("hashes"), levels).alias("words"))
     n = F.size("words")
     prefix = (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")
     sets.select(
@@ -123,7 +154,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         n.alias("n"),
         F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_power(w))).alias("parity"),
         F.transform(F.slice("words", F.lit(1), prefix), lambda w: w.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("rarest"),
-        _smallest().alias("smallest"),
+        "ends",
     ).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
 
@@ -136,11 +167,11 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     is_first = F.col("at").isNull() | (place == F.col("at"))
     lines = every.join(copies, "key", "left").where(is_first).drop("at")
 
-    by_hash = lines.select(F.col("smallest").alias("hash"), "doc_id", "line", "key", "n", "parity")
+    by_hash = lines.select(F.explode("ends").alias("hash"), "doc_id", "line", "key", "n", "parity")
     earliest = by_hash.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "key", "n", "parity")).alias("e"), F.count("*").alias("c"))
     led = earliest.where("c > 1").select("hash", "e.key", "e.n", "e.parity")
     near = by_hash.alias("a").join(led.alias("b"), "hash").where((F.col("a.key") != F.col("b.key")) & _may_match("a", "b", threshold))
-    pairs = near.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
+    pairs = near.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier"), _differing("a", "b").alias("apart")).distinct()
     _verified(docs, lines, pairs, threshold, f"{folder}/1").write.parquet(f"{folder}/removed/step=1")
     removed = spark.read.parquet(f"{folder}/removed/step=1")
 
@@ -161,7 +192,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # At the rarest word that two lines share, all words before it differ; the parities cover the rest.
     before = F.col("a.place") + F.col("b.place")
     met = a.join(b, same_word & maybe_earlier & enough & _may_match("a", "b", threshold, before))
-    pairs = met.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
+    apart = (_differing("a", "b") + before).alias("apart")
+    pairs = met.select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier"), apart).groupBy("later", "earlier").agg(F.min("apart").alias("apart"))
     _verified(docs, lines, pairs, threshold, f"{folder}/2").write.parquet(f"{folder}/removed/step=2")
 
     gone = spark.read.parquet(f"{folder}/removed").select("key", F.lit(True).alias("gone"))
@@ -169,11 +201,6 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return every.select("key", "doc_id", "line").join(copies.join(gone, "key", "full"), "key").where(repeated).select("doc_id", "line")
 
 
-def _smallest() -> Column:
-    """The smallest hash of a line's words."""
-    return F.array_min(F.transform("words", lambda w: w.bitwiseAND(F.lit((1 << 56) - 1))))
-
-
 def _parities() -> Column:
     """Parity of a line's words from each of its rarest words on."""
     return F.aggregate("rarest", F.array("parity"), lambda found, w: F.array_append(found, F.element_at(found, -1).bitwiseXOR(_power(w))))
